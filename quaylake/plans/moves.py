@@ -37,9 +37,12 @@ def moves(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, MOVE_EVENT_CHANGES)
 
 
-def curated_moves(changes: DataFrame, method: str = "aggregate") -> DataFrame:
-    """Per move, the rows at the floored maxima of put time and processed, soft deletes after."""
-    columns = [c if c != "processed" else F.coalesce(F.col("processed"), F.lit(0)).alias("processed") for c in MOVE_COLUMNS]
+def curated_moves(changes: DataFrame, columns=MOVE_COLUMNS, method: str = "aggregate") -> DataFrame:
+    """Per move, the rows at the floored maxima of put time and processed, soft deletes after.
+
+    ``processed`` is published with its floor applied.
+    """
+    columns = [c if c != "processed" else F.coalesce(F.col("processed"), F.lit(0)).alias("processed") for c in columns]
     return latest(changes, ["mve_gkey"], [PUT_TIME, PROCESSED], columns, deletes="soft_after", method=method)
 
 
