@@ -112,7 +112,13 @@ def write_by_date(
 def register_partitions(
     spark: SparkSession, table: str, path: str, schema: T.StructType, date_column: str
 ) -> None:
-    """Make newly written date folders queryable through the catalog table."""
+    """Make newly written date folders queryable through the catalog table.
+
+    A table registered over another folder is re-registered over this one
+    (the table is external: dropping it drops only catalog metadata).
+    """
+    if spark.catalog.tableExists(table) and table_location(spark, table) != _qualified(spark, path):
+        spark.sql(f"DROP TABLE {_quote(table)}")
     if not spark.catalog.tableExists(table):
         fields = [f for f in schema.fields if f.name != date_column]
         fields += [f for f in schema.fields if f.name == date_column]
@@ -251,3 +257,16 @@ def _path_value(value) -> str:
     if isinstance(value, (dt.date, dt.datetime)):
         return value.isoformat()
     return str(value)
+
+
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The storage location the catalog records for ``table``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString()
