@@ -38,7 +38,7 @@ def time_text_is_valid(text: str | Column) -> Column:
     NULL text gives NULL (missing, not bad).
     """
     t = _col(text)
-    return t.rlike(TIME_TEXT_PATTERN) & parse_time_text(t).isNotNull()
+    return F.when(t.isNotNull(), t.rlike(TIME_TEXT_PATTERN) & parse_time_text(t).isNotNull())
 
 
 def parse_time_text(text: str | Column) -> Column:

@@ -40,6 +40,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
 from quaylake.functions.temporal import FLOOR_TS, ts_literal
@@ -74,19 +75,21 @@ class Version:
             return F.coalesce(c, self._lit())
         return c
 
-    def key_maximum(self, only: Column | None = None) -> Column:
+    def key_maximum(self, only: Column | None = None, window: WindowSpec | None = None) -> Column:
         """The per-key aggregate the row value must equal.
 
-        ``only`` restricts the rows that count toward the maximum.
+        ``only`` restricts the rows that count toward the maximum; with
+        ``window`` the maximum is taken over that window instead of a group.
         """
         c = F.col(self.column)
         if self.policy == "floor_inside":
             c = F.coalesce(c, self._lit())
         if only is not None:
             c = F.when(only, c)
+        m = F.max(c) if window is None else F.max(c).over(window)
         if self.policy == "floor":
-            return F.coalesce(F.max(c), self._lit())
-        return F.max(c)
+            return F.coalesce(m, self._lit())
+        return m
 
 
 def strict(column: str) -> Version:
@@ -163,7 +166,7 @@ def latest(
     if method == "window":
         w = Window.partitionBy(*key)
         matched = df.where(_all_not_null(key)).withColumns(
-            {m: v.key_maximum(only).over(w) for m, v in zip(mnames, versions)}
+            {m: v.key_maximum(only, w) for m, v in zip(mnames, versions)}
             | {cnames[c]: agg.over(w) for c, agg in carry.items()}
         )
         for m, v in zip(mnames, versions):

@@ -337,19 +337,23 @@ def sessions_resume(spark: SparkSession, root: str, out: str | None = None) -> D
 
 # --- reference SQL (DuckDB) -----------------------------------------------
 
-SESSION_EVENTS_SQL = f"""
+def session_events_sql(high_water: str, today: str) -> str:
+    """Reference SQL of the session events between two SQL timestamp expressions."""
+    return f"""
 WITH evl AS ({ev.CURATE_ECEVENT_LATEST_SQL})
 SELECT CAST(e.ectimestamp AS DATE) AS dt, e.che_name, u.name,
        CASE WHEN e.type_description = 'LGON' THEN e.ectimestamp END AS logontime,
        CASE WHEN e.type_description = 'LGOF' THEN e.ectimestamp END AS logofftime
 FROM evl e JOIN ecuser_changes u ON e.operator_name = u.user_id
 WHERE e.type_description IN ('LGON', 'LGOF')
-  AND e.ectimestamp > TIMESTAMP '2018-03-03 00:00:00' AND e.ectimestamp < TIMESTAMP '2018-12-01 00:00:00'
+  AND e.ectimestamp > {high_water} AND e.ectimestamp < {today}
   AND NOT (e.che_name BETWEEN 'A' AND 'Z')
 """
 
-PAIR_SESSIONS_SQL = f"""
-WITH se AS ({SESSION_EVENTS_SQL}),
+
+def pair_sessions_sql(high_water: str, today: str) -> str:
+    return f"""
+WITH se AS ({session_events_sql(high_water, today)}),
 lon AS (SELECT DISTINCT dt, che_name, name, logontime FROM se WHERE logontime IS NOT NULL),
 lof AS (SELECT dt, che_name, name, logofftime FROM se WHERE logofftime IS NOT NULL)
 SELECT lo.dt, lo.che_name, lo.name, lo.logontime,
@@ -359,6 +363,32 @@ SELECT lo.dt, lo.che_name, lo.name, lo.logontime,
 FROM lon lo
 """
 
+
+def operator_sessions_sql(high_water: str, today: str) -> str:
+    return f"""
+WITH o AS (
+  SELECT *, lead(logontime) OVER (PARTITION BY che_name ORDER BY logontime, name NULLS LAST) AS nxt
+  FROM ({pair_sessions_sql(high_water, today)})
+),
+f AS (
+  SELECT che_name, name, logontime AS logon,
+         coalesce(logofftime, CASE WHEN nxt IS NULL THEN CAST(dt + 1 AS TIMESTAMP)
+                                   ELSE nxt - INTERVAL 1 SECOND END) AS logoff
+  FROM o
+)
+SELECT che_name, name, logon,
+       CASE WHEN logoff < logon THEN CAST(CAST(logon AS DATE) + 1 AS TIMESTAMP) ELSE logoff END AS logoff
+FROM f
+"""
+
+
+_H0 = "TIMESTAMP '2018-03-03 00:00:00'"
+_TODAY = "TIMESTAMP '2018-12-01 00:00:00'"
+
+SESSION_EVENTS_SQL = session_events_sql(_H0, _TODAY)
+
+PAIR_SESSIONS_SQL = pair_sessions_sql(_H0, _TODAY)
+
 _ORDERED_PAIRS_SQL = f"""
 WITH p AS ({PAIR_SESSIONS_SQL})
 SELECT *, lead(logontime) OVER (PARTITION BY che_name ORDER BY logontime, name NULLS LAST) AS nxt FROM p
@@ -386,11 +416,7 @@ SELECT che_name, name, logon, logoff AS bad_logoff, CAST(CAST(logon AS DATE) + 1
 FROM ({_FILLED_SQL}) WHERE logoff < logon
 """
 
-OPERATOR_SESSIONS_SQL = f"""
-SELECT che_name, name, logon,
-       CASE WHEN logoff < logon THEN CAST(CAST(logon AS DATE) + 1 AS TIMESTAMP) ELSE logoff END AS logoff
-FROM ({_FILLED_SQL})
-"""
+OPERATOR_SESSIONS_SQL = operator_sessions_sql(_H0, _TODAY)
 
 OPERATOR_SESSION_HOURS_SQL = f"""
 SELECT name, CAST(logon AS DATE) AS logon_date, count(*) AS n_sessions,
@@ -433,3 +459,9 @@ WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.mve_gkey = x.mve_gkey AND m.che_carry
 """
 
 CHANGES_TO_SESSIONS_SQL = OPERATOR_SESSIONS_SQL
+
+SESSIONS_RESUME_SQL = f"""
+WITH run1 AS ({operator_sessions_sql(_H0, "TIMESTAMP '2018-07-01 00:00:00'")}),
+run2 AS ({operator_sessions_sql("(SELECT coalesce(max(logon), " + _H0 + ") FROM run1)", _TODAY)})
+SELECT * FROM run1 UNION ALL SELECT * FROM run2
+"""
