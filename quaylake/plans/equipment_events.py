@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaylake.operators import last_seen, latest, strict
 from quaylake.plans.common import publish
+from quaylake.sources.sql import run_sql
 from quaylake.sources.tables import ECEVENT_CHANGES, ECUSER_CHANGES, read_table
 
 # Published event columns; the event time is published as ``ectimestamp``.
@@ -62,15 +63,19 @@ def curate_ecuser(spark: SparkSession, root: str) -> DataFrame:
     return account_variants(users(spark, root))
 
 
+# Login ids with several names or accounts, in Spark SQL over the account change log.
+NAME_CONFLICTS_QUERY = """
+SELECT user_id, count(DISTINCT name) AS n_names, count(DISTINCT gkey) AS n_accounts
+FROM ecuser_changes
+WHERE user_id IS NOT NULL
+GROUP BY user_id
+HAVING count(DISTINCT name) > 1 OR count(DISTINCT gkey) > 1
+"""
+
+
 def user_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Login ids that map to several names or accounts (they multiply joined sessions)."""
-    return (
-        users(spark, root)
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count_distinct("name").alias("n_names"), F.count_distinct("gkey").alias("n_accounts"))
-        .where((F.col("n_names") > 1) | (F.col("n_accounts") > 1))
-    )
+    return run_sql(spark, {ECUSER_CHANGES: users(spark, root)}, NAME_CONFLICTS_QUERY)
 
 
 def unknown_operator(curated_events: DataFrame, user_rows: DataFrame) -> DataFrame:

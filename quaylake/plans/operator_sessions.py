@@ -20,9 +20,10 @@ high-water mark of the next run, so events at or before it are skipped.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylake.functions import midnight_after, minus_seconds, seconds_between, ts_literal
@@ -90,12 +91,19 @@ def session_events(spark: SparkSession, root: str) -> DataFrame:
 # --- 2. pairing ------------------------------------------------------------
 
 
-def pairs_of(events: DataFrame) -> DataFrame:
+def pairs_of(events: DataFrame, method: str = "asof") -> DataFrame:
     """Each distinct logon with the nearest strictly later logoff of its day, machine and name.
 
     Logons of a NULL name never pair. Two logons may share a logoff, and a
     logoff on a later day is not seen (the group is one day).
+
+    ``asof`` (default) is one sort per group with a running minimum. ``join``
+    is the relational form: a left join of logons to every later logoff of the
+    group, then the nearest kept by ``row_number``; it builds all pairs of a
+    group, so it costs more when a day has many logons and logoffs.
     """
+    if method == "join":
+        return _pairs_by_join(events)
     group = ["dt", "che_name", "name"]
     logons = events.where(F.col("logontime").isNotNull()).select(
         *group, F.col("logontime").alias("t"), F.lit(False).alias("is_off")
@@ -112,6 +120,24 @@ def pairs_of(events: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_by_join(events: DataFrame) -> DataFrame:
+    group = ["dt", "che_name", "name"]
+    logons = events.where(F.col("logontime").isNotNull()).select(*group, "logontime").distinct()
+    logoffs = events.where(F.col("logofftime").isNotNull()).select(
+        *[F.col(c).alias(f"__{c}") for c in group], "logofftime"
+    )
+    cond = [F.col(c) == F.col(f"__{c}") for c in group] + [F.col("logofftime") > F.col("logontime")]
+    joined = logons.join(logoffs, functools.reduce(lambda a, b: a & b, cond), "left")
+    nearest = Window.partitionBy(*group, "logontime").orderBy(
+        seconds_between("logontime", "logofftime").asc_nulls_last(), F.col("logofftime").asc_nulls_last()
+    )
+    return (
+        joined.withColumn("__rank", F.row_number().over(nearest))
+        .where(F.col("__rank") == 1)
+        .select(*group, "logontime", "logofftime")
+    )
+
+
 def pair_sessions(spark: SparkSession, root: str) -> DataFrame:
     return pairs_of(session_events(spark, root))
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quaylake.functions import parse_time_text, time_text_is_valid, ts_literal
 
@@ -31,6 +32,16 @@ LANDING_COLUMNS = ["file_path", "dboperationtype", *TIME_COLUMNS, *READING_COLUM
 LOG_COLUMNS = ["sourcesystem", "dboperationtype", "audtdateadded", *TIME_COLUMNS, *READING_COLUMNS]
 
 
+def read_landing(spark: SparkSession, path: str, schema: T.StructType, file_format: str = "csv", **options) -> DataFrame:
+    """Landing files as rows with the path of the file each row came from (``file_path``).
+
+    The path comes from the file source's hidden ``_metadata`` column, so
+    routing by file name needs no listing or moving of files.
+    """
+    reader = spark.read.schema(schema).format(file_format).options(**options)
+    return reader.load(path).withColumn("file_path", F.col("_metadata.file_path"))
+
+
 def is_snapshot_file(path: str | Column = "file_path", marker: str = SNAPSHOT_MARKER) -> Column:
     """The path contains the snapshot marker (case-sensitive); a NULL path does not."""
     p = F.col(path) if isinstance(path, str) else path

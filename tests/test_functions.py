@@ -1,8 +1,10 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from quaylake.functions import (
+    flatten_line_breaks,
     midnight_after,
     minus_seconds,
     narrow_to_long,
@@ -11,9 +13,8 @@ from quaylake.functions import (
     seconds_between,
     time_text_is_valid,
     utc_to_local,
-    flatten_line_breaks,
 )
-from quaylake.sources.landing import is_snapshot_file, rejection_reason
+from quaylake.sources.landing import is_snapshot_file, read_landing, rejection_reason, route
 
 T = dt.datetime
 
@@ -103,3 +104,15 @@ def test_rejection_reason_order(spark):
     df = spark.createDataFrame(rows, "rovertimestamp string, servertimestamp string, chid string")
     got = [r[0] for r in df.select(rejection_reason()).collect()]
     assert got == ["bad_rovertimestamp", "bad_servertimestamp", "missing_chid", None, None]
+
+
+def test_read_landing_adds_file_path(spark, scratch):
+    # Made-up landing files: one snapshot file and one change file.
+    os.makedirs(f"{scratch}/land", exist_ok=True)
+    with open(f"{scratch}/land/LOAD0001.csv", "w") as f:
+        f.write("a,1\n")
+    with open(f"{scratch}/land/20180601-change.csv", "w") as f:
+        f.write("b,2\n")
+    df = route(read_landing(spark, f"{scratch}/land", "x string, y long"))
+    zones = {r.x: r.zone for r in df.collect()}
+    assert zones == {"a": "initial", "b": "incremental"}

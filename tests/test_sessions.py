@@ -114,3 +114,17 @@ def test_session_table_resumes(spark, scratch):
     again = ops.append_sessions(spark, ev, users, table, T(2, 0), run="2").collect()
     assert again == []
     assert ops.high_water(spark, table) == max(r.logon for r in first)
+
+
+def test_join_form_pairs_like_the_asof_form(spark):
+    ev, users = _inputs(spark)
+    events = ops.session_events_of(ev, users, HIGH_WATER, TODAY)
+    asof = {tuple(r) for r in ops.pairs_of(events).collect()}
+    join = {tuple(r) for r in ops.pairs_of(events, method="join").collect()}
+    assert asof == join
+
+
+def test_join_form_on_real_events(spark, sf001):
+    events = ops.session_events(spark, sf001)
+    assert sorted(tuple(r) for r in ops.pairs_of(events).collect()) == sorted(
+        tuple(r) for r in ops.pairs_of(events, method="join").collect())
