@@ -57,13 +57,20 @@ def _session_order() -> list[Column]:
 
 
 def session_events_of(
-    curated_events: DataFrame, user_rows: DataFrame, high_water: dt.datetime, today: dt.datetime
+    curated_events: DataFrame,
+    user_rows: DataFrame,
+    high_water: dt.datetime,
+    today: dt.datetime,
+    distinct_accounts: bool = False,
 ) -> DataFrame:
     """Logon/logoff events of known operators on eligible machines in ``(high_water, today)``.
 
-    The account table is small and does not grow with event volume; the
-    planner broadcasts it when its size is under the broadcast threshold and
-    shuffles otherwise.
+    Each event is joined to every account row with its login id, so an account
+    stored in many versions repeats the event. Pairing only needs distinct
+    (login id, name) pairs: with ``distinct_accounts`` the join uses those, and
+    its size no longer grows with the number of account loads. The account side
+    is small; the planner broadcasts it when its size is under the broadcast
+    threshold and shuffles otherwise.
     """
     marks = curated_events.where(
         F.col("type_description").isin(ev.LOGON, ev.LOGOFF)
@@ -72,6 +79,8 @@ def session_events_of(
         & ~F.col("che_name").between(EXCLUDED_NAMES_FROM, EXCLUDED_NAMES_TO)
     )
     accounts = user_rows.select(F.col("user_id").alias("__user_id"), "name")
+    if distinct_accounts:
+        accounts = accounts.distinct()
     joined = marks.join(accounts, marks["operator_name"] == accounts["__user_id"], "inner")
     return joined.select(
         F.to_date("ectimestamp").alias("dt"),
@@ -138,8 +147,16 @@ def _pairs_by_join(events: DataFrame) -> DataFrame:
     )
 
 
+def pairing_events(spark: SparkSession, root: str) -> DataFrame:
+    """Session events with one row per event and distinct account (all that pairing needs)."""
+    return session_events_of(
+        ev.latest_events(ev.events(spark, root)), ev.users(spark, root), FIRST_HIGH_WATER, TODAY,
+        distinct_accounts=True,
+    )
+
+
 def pair_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return pairs_of(session_events(spark, root))
+    return pairs_of(pairing_events(spark, root))
 
 
 # --- 3 and 4. closing open ends and repairing ------------------------------
@@ -197,7 +214,8 @@ def sessions_of(pairs: DataFrame) -> DataFrame:
 def derive_sessions(
     curated_events: DataFrame, user_rows: DataFrame, high_water: dt.datetime, today: dt.datetime
 ) -> DataFrame:
-    return sessions_of(pairs_of(session_events_of(curated_events, user_rows, high_water, today)))
+    events = session_events_of(curated_events, user_rows, high_water, today, distinct_accounts=True)
+    return sessions_of(pairs_of(events))
 
 
 def close_last_session(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +270,7 @@ def orphans_of(events: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def orphan_logoff_sessions(spark: SparkSession, root: str) -> DataFrame:
-    events = session_events(spark, root)
+    events = pairing_events(spark, root)
     return orphans_of(events, pairs_of(events))
 
 
