@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.operators import last_seen, latest, strict
+from quaylake.operators import last_seen, strict
 from quaylake.plans.common import publish
 from quaylake.sources.sql import run_sql
 from quaylake.sources.tables import ECEVENT_CHANGES, ECUSER_CHANGES, read_table
+from quaylake.spec import CurationSpec
 
 # Published event columns; the event time is published as ``ectimestamp``.
 EVENT_COLUMNS = [
@@ -34,10 +35,16 @@ def users(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ECUSER_CHANGES)
 
 
+# The published event table: each event at its newest event time, deletes ignored.
+ECEVENT_SPEC = CurationSpec(
+    table="ecevent", source=ECEVENT_CHANGES, key=("gkey",), versions=(strict("timestamp"),),
+    columns=EVENT_COLUMNS, expressions={"ectimestamp": "`timestamp`"},
+)
+
+
 def latest_events(changes: DataFrame) -> DataFrame:
     """Each event at its newest event time; deletes ignored, so tombstones stay as rows."""
-    columns = [F.col("timestamp").alias("ectimestamp") if c == "ectimestamp" else c for c in EVENT_COLUMNS]
-    return latest(changes, ["gkey"], [strict("timestamp")], columns)
+    return ECEVENT_SPEC.curate(changes)
 
 
 def curate_ecevent_latest(spark: SparkSession, root: str) -> DataFrame:

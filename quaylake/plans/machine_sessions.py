@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake.functions import FLOOR_TS, ts_literal
-from quaylake.operators import drop_soft_deletes, floor, latest, merge_progress, strict
+from quaylake.operators import drop_soft_deletes, floor, merge_progress, strict
 from quaylake.sources.tables import CHE_SESSION_CHANGES, read_table
+from quaylake.spec import CurationSpec
 
 PERIOD_COLUMNS = ["sourcesystem", "gkey", "che_operator", "che", "t_login", "t_logout"]
 PROGRESS_GROUP = ["sourcesystem", "gkey", "che_operator", "che"]
@@ -35,12 +36,16 @@ def che_session_progress(spark: SparkSession, root: str) -> DataFrame:
     return merged.select("sourcesystem", "audtdateadded", "gkey", "che_operator", "che", "t_login", "t_logout")
 
 
+# The published login-period table: newest logout (floored) and newest login.
+CHE_SESSION_SPEC = CurationSpec(
+    table="che_session", source=CHE_SESSION_CHANGES, key=("gkey",), versions=(floor("t_logout"), strict("t_login")),
+    columns=PERIOD_COLUMNS, deletes="soft_after",
+)
+
+
 def curate_che_session_latest(spark: SparkSession, root: str) -> DataFrame:
     """Each login period by its newest logout (floored) and newest login; soft deletes after."""
-    return latest(
-        periods(spark, root), ["gkey"], [floor("t_logout"), strict("t_login")], PERIOD_COLUMNS,
-        deletes="soft_after",
-    )
+    return CHE_SESSION_SPEC.curate(periods(spark, root))
 
 
 CHE_SESSION_PROGRESS_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from quaylake.functions import utc_to_local
 from quaylake.operators import fill, floor, latest, strict
 from quaylake.plans.common import publish
 from quaylake.sources.tables import MOVE_EVENT_CHANGES, read_table
+from quaylake.spec import CurationSpec
 
 # Published move columns; ``processed`` is published with its floor (0) applied.
 MOVE_COLUMNS = [
@@ -37,13 +40,17 @@ def moves(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, MOVE_EVENT_CHANGES)
 
 
-def curated_moves(changes: DataFrame, columns=MOVE_COLUMNS, method: str = "aggregate") -> DataFrame:
-    """Per move, the rows at the floored maxima of put time and processed, soft deletes after.
+# The published move table; ``processed`` is published with its floor applied.
+MOVE_SPEC = CurationSpec(
+    table="move_event", source=MOVE_EVENT_CHANGES, key=("mve_gkey",), versions=(PUT_TIME, PROCESSED),
+    columns=MOVE_COLUMNS, deletes="soft_after", expressions={"processed": "coalesce(processed, 0)"},
+)
 
-    ``processed`` is published with its floor applied.
-    """
-    columns = [c if c != "processed" else F.coalesce(F.col("processed"), F.lit(0)).alias("processed") for c in columns]
-    return latest(changes, ["mve_gkey"], [PUT_TIME, PROCESSED], columns, deletes="soft_after", method=method)
+
+def curated_moves(changes: DataFrame, columns=MOVE_COLUMNS, method: str = "aggregate") -> DataFrame:
+    """Per move, the rows at the floored maxima of put time and processed, soft deletes after."""
+    expressions = {c: e for c, e in MOVE_SPEC.expressions.items() if c in columns}
+    return replace(MOVE_SPEC, columns=tuple(columns), expressions=expressions).curate(changes, method)
 
 
 def curate_move_event(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -15,12 +15,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylake.plans import catalog
 from quaylake.plans import equipment_events as ev
-from quaylake.plans import machine_sessions as ms
-from quaylake.plans import moves as mv
 from quaylake.plans import rover_details as rd
 from quaylake.plans import telemetry as tm
-from quaylake.plans import units as un
 from quaylake.plans.common import published_dir
 from quaylake.sources import sinks
 from quaylake.workspace import fresh_dir
@@ -42,15 +40,16 @@ def _publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], out: str)
     return written
 
 
+# Tables of the terminal group curated by their specs; accounts keep every variant instead.
+TERMINAL_SPECS = ("unit", "move_event", "che_session", "ecevent")
+TELEMETRY_SPECS = ("roverdetails", "vehicledetails")
+
+
 def terminal_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The curated terminal tables, by published name."""
-    return {
-        "unit": un.changed_created(un.units(spark, root)),
-        "move_event": mv.curated_moves(mv.moves(spark, root)),
-        "che_session": ms.curate_che_session_latest(spark, root),
-        "ecevent": ev.latest_events(ev.events(spark, root)),
-        "ecuser": ev.account_variants(ev.users(spark, root)),
-    }
+    tables = {name: catalog.curated(spark, root, name) for name in TERMINAL_SPECS}
+    tables["ecuser"] = ev.account_variants(ev.users(spark, root))
+    return tables
 
 
 def publish_terminal_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -60,16 +59,9 @@ def publish_terminal_tables(spark: SparkSession, root: str, out: str | None = No
 
 def publish_telemetry_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     base = out or fresh_dir(spark, "telemetry")
-    details = rd.details(spark, root)
-    written = _publish_all(
-        spark,
-        {
-            "roverdetails": rd.rover_details(details),
-            "vehicledetails": rd.vehicle_details(details),
-            "vehicletype_history": rd.type_history(details),
-        },
-        base,
-    )
+    tables = {name: catalog.curated(spark, root, name) for name in TELEMETRY_SPECS}
+    tables["vehicletype_history"] = rd.type_history(rd.details(spark, root))
+    written = _publish_all(spark, tables, base)
     position_dir = published_dir(spark, "position", base)
     table = f"position_{base.rsplit('-', 1)[-1]}"
     sinks.write_by_date(tm.curated_positions(tm.landed(spark, root)), position_dir, "sourcesystemdate", table=table)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quaylake.functions import utc_to_local
-from quaylake.operators import drop_hard_deletes, fill, last_seen, latest, newest_batch, strict
+from quaylake.functions import TERMINAL_ZONE
+from quaylake.operators import drop_hard_deletes, fill, last_seen, newest_batch, strict
 from quaylake.sources.tables import ROVER_DETAILS_CHANGES, read_table
+from quaylake.spec import CurationSpec
 
 ROVER_COLUMNS = [
     "sourcesystem", "mjid", "chid", "status", "softwareversion", "lastdetailtimestamp",
@@ -28,15 +28,26 @@ def details(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ROVER_DETAILS_CHANGES)
 
 
+# Each rover unit's latest detail, with its New York local time.
+ROVER_SPEC = CurationSpec(
+    table="roverdetails", source=ROVER_DETAILS_CHANGES, key=("mjid",), versions=(strict("lastdetailtimestamp"),),
+    columns=ROVER_COLUMNS, deletes="hard_max_only",
+    expressions={"sourcesystemtimestamp": f"convert_timezone('UTC', '{TERMINAL_ZONE}', lastdetailtimestamp)"},
+)
+# Each vehicle's latest details, a missing controller time filled (and published) as 1900-01-01.
+VEHICLE_SPEC = CurationSpec(
+    table="vehicledetails", source=ROVER_DETAILS_CHANGES, key=("chid",),
+    versions=(strict("lastdetailtimestamp"), fill("lastplctimestamp")), columns=VEHICLE_COLUMNS,
+    deletes="hard_before",
+)
+
+
 def rover_details(changes: DataFrame) -> DataFrame:
     """Each rover unit's latest detail; deletes count only against the maximum.
 
     A ``D`` row carrying the newest live time still matches and is published.
     """
-    columns = [
-        utc_to_local("lastdetailtimestamp").alias(c) if c == "sourcesystemtimestamp" else c for c in ROVER_COLUMNS
-    ]
-    return latest(changes, ["mjid"], [strict("lastdetailtimestamp")], columns, deletes="hard_max_only")
+    return ROVER_SPEC.curate(changes)
 
 
 def curate_rover_details(spark: SparkSession, root: str) -> DataFrame:
@@ -45,10 +56,7 @@ def curate_rover_details(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_details(changes: DataFrame) -> DataFrame:
     """Each vehicle's latest details; a missing controller time is filled with 1900-01-01."""
-    return latest(
-        changes, ["chid"], [strict("lastdetailtimestamp"), fill("lastplctimestamp")], VEHICLE_COLUMNS,
-        deletes="hard_before",
-    )
+    return VEHICLE_SPEC.curate(changes)
 
 
 def curate_vehicle_details(spark: SparkSession, root: str) -> DataFrame:

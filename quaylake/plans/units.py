@@ -10,6 +10,7 @@ why a unit has several rows, no row, or a tombstone.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from quaylake.functions import narrow_to_long, ts_literal
 from quaylake.operators import fill, floor, floor_inside, latest, matching_rows, strict
 from quaylake.plans.common import publish
-from quaylake.sources import sinks
 from quaylake.sources.tables import UNIT_CHANGES, read_table
+from quaylake.spec import CurationSpec
 
 # Published unit columns.
 UNIT_COLUMNS = [
@@ -39,7 +40,7 @@ SITE_UNIT_COLUMNS = [
 AS_OF_COLUMNS = ["sourcesystem", "gkey", "id", "category", "visit_state", "create_time", "created", "changed"]
 
 # The version rule of the main unit table: floored ``changed``, strict ``created``.
-CHANGED_CREATED = [floor("changed"), strict("created")]
+CHANGED_CREATED = (floor("changed"), strict("created"))
 
 # Active units carry this exact visit state.
 ACTIVE_VISIT_STATE = "1ACTIVE"
@@ -57,9 +58,16 @@ def units(spark: SparkSession, root: str) -> DataFrame:
 # --- curation rules -------------------------------------------------------
 
 
+# The published unit table.
+UNIT_SPEC = CurationSpec(
+    table="unit", source=UNIT_CHANGES, key=("gkey",), versions=CHANGED_CREATED, columns=UNIT_COLUMNS,
+    deletes="soft_after",
+)
+
+
 def changed_created(changes: DataFrame, columns=UNIT_COLUMNS, key=("gkey",), method: str = "aggregate") -> DataFrame:
     """Live unit state: floored ``changed`` and strict ``created`` maxima, soft deletes after."""
-    return latest(changes, list(key), CHANGED_CREATED, columns, deletes="soft_after", method=method)
+    return replace(UNIT_SPEC, columns=tuple(columns), key=tuple(key)).curate(changes, method)
 
 
 def curate_unit_changed_created(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

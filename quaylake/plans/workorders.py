@@ -9,6 +9,7 @@ from quaylake.functions import flatten_line_breaks, resolve_long
 from quaylake.operators import latest, strict
 from quaylake.sources import sinks
 from quaylake.sources.tables import WORKORDER_CHANGES, read_log, read_table
+from quaylake.spec import CurationSpec
 from quaylake.workspace import fresh_dir, run_clock
 
 # Free-text columns whose CR LF pairs are flattened to spaces.
@@ -54,10 +55,16 @@ def load_workorder_text(spark: SparkSession, root: str, log_dir: str | None = No
     return spark.read.parquet(path)
 
 
+# The published work-order table: typed ids and flattened text, newest update, hard deletes first.
+WORKORDER_SPEC = CurationSpec(
+    table="workorder", source=WORKORDER_CHANGES, key=("workorderid",), versions=(strict("updatetime"),),
+    columns=PUBLISHED_COLUMNS, deletes="hard_before", prepare=clean,
+)
+
+
 def curate_workorder_latest(spark: SparkSession, root: str) -> DataFrame:
     """Newest version by update time, hard deletes removed first (a deleted order keeps its last live row)."""
-    return latest(clean(workorders(spark, root)), ["workorderid"], [strict("updatetime")], PUBLISHED_COLUMNS,
-                  deletes="hard_before")
+    return WORKORDER_SPEC.curate(workorders(spark, root))
 
 
 def curate_workorder_multi(spark: SparkSession, root: str) -> DataFrame:

@@ -61,15 +61,13 @@ def publish_snapshot(df: DataFrame, table_dir: str, table: str | None = None) ->
     return path
 
 
-def point_table(spark: SparkSession, table: str, path: str, partitioned_by: Sequence[str] = ()) -> None:
+def point_table(spark: SparkSession, table: str, path: str) -> None:
     """Create the catalog table over ``path``, or move an existing one to it."""
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
     else:
         spark.catalog.createTable(table, path=path, source="parquet")
-    if partitioned_by:
-        spark.catalog.recoverPartitions(table)
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:

@@ -161,3 +161,19 @@ def test_matches_brute_force(spark, rows, policies, deletes):
     for method in ("aggregate", "window"):
         got = latest(df, ["key"], specs, ["key", "payload"], deletes=deletes, op="op", method=method).collect()
         assert {tuple(r) for r in got} == want
+
+
+def test_spec_rejects_unknown_settings():
+    from quaylake.spec import CurationSpec
+
+    with pytest.raises(ValueError):
+        CurationSpec("t", "log", ("k",), (strict("v"),), ("k", "v"), deletes="sometimes")
+    with pytest.raises(ValueError):
+        CurationSpec("t", "log", ("k",), (strict("v"),), ("k",), expressions={"v": "v + 1"})
+
+
+def test_catalog_specs_cover_published_tables():
+    from quaylake.plans.catalog import SPECS
+
+    assert set(SPECS) == {"unit", "move_event", "che_session", "ecevent", "roverdetails", "vehicledetails", "workorder"}
+    assert all(set(s.key) <= set(s.columns) for s in SPECS.values())
