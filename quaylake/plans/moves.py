@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.functions import utc_to_local
+from quaylake.functions import seconds_between, utc_to_local
 from quaylake.operators import fill, floor, latest, strict
 from quaylake.plans.common import publish
 from quaylake.sources.tables import MOVE_EVENT_CHANGES, read_table
@@ -87,6 +87,30 @@ def moves_per_machine_day(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cycle_times(curated: DataFrame) -> DataFrame:
+    """Fetch-to-put durations per carrying machine and New York local day of the put.
+
+    Durations are whole seconds (each time truncated first). ``n_negative``
+    counts moves put before they were fetched, a sign of bad machine clocks.
+    Count, sum, min and max combine partially, so a busy machine-day costs one
+    row per task before the shuffle.
+    """
+    rows = curated.where(F.col("che_carry").isNotNull() & F.col("t_fetch").isNotNull() & F.col("t_put").isNotNull())
+    secs = seconds_between("t_fetch", "t_put")
+    return rows.groupBy("che_carry", F.to_date(utc_to_local("t_put")).alias("put_date")).agg(
+        F.count(F.lit(1)).alias("n_moves"),
+        F.min(secs).alias("min_seconds"),
+        F.avg(secs).alias("avg_seconds"),
+        F.max(secs).alias("max_seconds"),
+        F.sum((secs < 0).cast("long")).alias("n_negative"),
+    )
+
+
+def move_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Cycle-time statistics of curated moves per carrying machine and local day."""
+    return cycle_times(curated_moves(moves(spark, root)))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------
 
 CURATE_MOVE_EVENT_SQL = """
@@ -141,3 +165,15 @@ SELECT che_carry,
 FROM live WHERE che_carry IS NOT NULL AND t_put IS NOT NULL
 GROUP BY ALL
 """
+
+MOVE_CYCLE_TIMES_SQL = f"""
+WITH live AS ({CURATE_MOVE_EVENT_SQL}),
+d AS (
+  SELECT che_carry, CAST((t_put AT TIME ZONE 'UTC') AT TIME ZONE 'America/New_York' AS DATE) AS put_date,
+         date_diff('second', date_trunc('second', t_fetch), date_trunc('second', t_put)) AS s
+  FROM live WHERE che_carry IS NOT NULL AND t_fetch IS NOT NULL AND t_put IS NOT NULL
+)
+SELECT che_carry, put_date, count(*) AS n_moves, min(s) AS min_seconds, avg(s) AS avg_seconds,
+       max(s) AS max_seconds, sum(CASE WHEN s < 0 THEN 1 ELSE 0 END) AS n_negative
+FROM d GROUP BY ALL
+"""

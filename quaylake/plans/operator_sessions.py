@@ -250,6 +250,50 @@ def operator_session_hours(spark: SparkSession, root: str) -> DataFrame:
     return session_hours_of(operator_sessions(spark, root))
 
 
+def utilisation_of(sessions: DataFrame) -> DataFrame:
+    """Per machine and day: time covered by at least one session, sessions and operators.
+
+    Sessions are cut at midnight into one piece per day they cover; on each
+    (machine, day) overlapping pieces are merged (a piece starts a new stretch
+    when it begins after every earlier piece has ended), so two operators
+    logged on together count once. Every window is one machine-day.
+    """
+    day = F.explode(F.sequence(F.to_date("logon"), F.to_date("logoff"))).alias("day")
+    pieces = sessions.select("che_name", "name", "logon", "logoff", day)
+    start = F.greatest(F.col("logon"), F.col("day").cast("timestamp_ntz"))
+    end = F.least(F.col("logoff"), midnight_after("day"))
+    pieces = pieces.select("che_name", "day", "name", "logon", start.alias("start"), end.alias("end")).where(
+        F.col("end") > F.col("start")
+    )
+    # A total order (sessions are unique per machine, name and logon), so both
+    # windows below see tied pieces in the same order.
+    ordered = Window.partitionBy("che_name", "day").orderBy(
+        "start", "end", F.col("name").asc_nulls_last(), "logon"
+    )
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    new_stretch = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True))
+    pieces = pieces.withColumn(
+        "__stretch", F.sum(new_stretch.cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    stretches = pieces.groupBy("che_name", "day", "__stretch").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    covered = stretches.groupBy("che_name", "day").agg(
+        F.sum(seconds_between("start", "end")).cast("long").alias("covered_seconds")
+    )
+    counts = pieces.groupBy("che_name", "day").agg(
+        F.count_distinct("name", "logon").alias("n_sessions"), F.count_distinct("name").alias("n_operators")
+    )
+    return covered.join(counts, ["che_name", "day"]).select(
+        "che_name", "day", "covered_seconds", "n_sessions", "n_operators"
+    )
+
+
+def machine_day_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and day, seconds covered by rebuilt sessions (overlaps merged)."""
+    return utilisation_of(operator_sessions(spark, root))
+
+
 def orphans_of(events: DataFrame, pairs: DataFrame) -> DataFrame:
     """Logoffs claimed by no logon, each starting one second after the machine's previous logoff.
 
@@ -509,3 +553,40 @@ WITH run1 AS ({operator_sessions_sql(_H0, "TIMESTAMP '2018-07-01 00:00:00'")}),
 run2 AS ({operator_sessions_sql("(SELECT coalesce(max(logon), " + _H0 + ") FROM run1)", _TODAY)})
 SELECT * FROM run1 UNION ALL SELECT * FROM run2
 """
+
+MACHINE_DAY_UTILISATION_SQL = f"""
+WITH s AS ({OPERATOR_SESSIONS_SQL}),
+p0 AS (
+  SELECT che_name, name, logon, logoff,
+         CAST(unnest(generate_series(CAST(logon AS DATE), CAST(logoff AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM s
+),
+p AS (
+  SELECT che_name, day, name, logon, greatest(logon, CAST(day AS TIMESTAMP)) AS st,
+         least(logoff, CAST(day + 1 AS TIMESTAMP)) AS en
+  FROM p0
+),
+q AS (SELECT * FROM p WHERE en > st),
+r AS (
+  SELECT *, max(en) OVER (PARTITION BY che_name, day ORDER BY st, en, name NULLS LAST, logon
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM q
+),
+t AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR st > prev_end THEN 1 ELSE 0 END)
+              OVER (PARTITION BY che_name, day ORDER BY st, en, name NULLS LAST, logon
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k
+  FROM r
+),
+u AS (SELECT che_name, day, k, min(st) AS st, max(en) AS en FROM t GROUP BY ALL),
+c AS (
+  SELECT che_name, day, sum(date_diff('second', date_trunc('second', st), date_trunc('second', en)))::BIGINT AS covered_seconds
+  FROM u GROUP BY ALL
+),
+n AS (
+  SELECT che_name, day, count(DISTINCT (name, logon)) AS n_sessions, count(DISTINCT name) AS n_operators
+  FROM q GROUP BY ALL
+)
+SELECT c.che_name, c.day, c.covered_seconds, n.n_sessions, n.n_operators
+FROM c JOIN n ON c.che_name = n.che_name AND c.day = n.day
+"""

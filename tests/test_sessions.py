@@ -128,3 +128,17 @@ def test_join_form_on_real_events(spark, sf001):
     events = ops.session_events(spark, sf001)
     assert sorted(tuple(r) for r in ops.pairs_of(events).collect()) == sorted(
         tuple(r) for r in ops.pairs_of(events, method="join").collect())
+
+
+def test_utilisation_merges_overlaps_and_cuts_at_midnight(spark):
+    ev, users = _inputs(spark)
+    util = {(r.che_name, r.day): (r.covered_seconds, r.n_sessions, r.n_operators)
+            for r in ops.utilisation_of(ops.derive_sessions(ev, users, HIGH_WATER, TODAY)).collect()}
+    # Two operators logged on together from 08:00 to midnight count once.
+    assert util[("105", dt.date(2024, 1, 1))] == (16 * 3600, 2, 2)
+    # Overlapping 08:00-10:00 and 09:00-10:00 cover two hours.
+    assert util[("102", dt.date(2024, 1, 1))] == (2 * 3600, 2, 1)
+    # A session from 22:00 to two days later 06:59:59 covers the whole middle day.
+    assert util[("104", dt.date(2024, 1, 2))] == (24 * 3600, 1, 1)
+    assert util[("104", dt.date(2024, 1, 3))] == (6 * 3600 + 59 * 60 + 59 + 2 * 3600, 2, 2)
+    assert all(v[0] <= 86400 for v in util.values())
