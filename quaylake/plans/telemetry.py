@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.functions import parse_time_text, seconds_between, ts_literal, utc_to_local
-from quaylake.operators import latest, strict
+from quaylake.functions import TERMINAL_ZONE, parse_time_text, seconds_between, ts_literal, utc_to_local
+from quaylake.operators import latest, live_operation, strict
 from quaylake.sources import landing, sinks
 from quaylake.sources.landing import READING_COLUMNS, TIME_COLUMNS
 from quaylake.sources.tables import ROVER_POSITION, read_log, read_table
@@ -112,20 +112,39 @@ def build_position_change_log(spark: SparkSession, root: str, log_dir: str | Non
 # --- curated positions -----------------------------------------------------
 
 
-def curated_positions(landing_rows: DataFrame, columns=POSITION_COLUMNS) -> DataFrame:
-    """Published positions: live operations, parsed times, from the cut-off on, local time, deduplicated.
-
-    A ``D`` row is dropped but does not remove the reading it repeats; the
-    same reading landed in two files appears once. The UTC time stays in the
-    row, so two instants sharing a local time (clocks going back) stay apart.
+def curate_readings(
+    changes: DataFrame,
+    columns,
+    time_column: str = "rovertimestamp",
+    since: dt.datetime | None = None,
+    zone: str = TERMINAL_ZONE,
+) -> DataFrame:
+    """Published readings of a telemetry change log (position, latch, tire, fuel, impact...).
+
+    Rows whose operation is ``D`` or NULL are dropped; a ``D`` row does not
+    remove the reading it repeats. Readings before ``since`` (UTC) are left
+    out. ``sourcesystemtimestamp`` and ``sourcesystemdate`` are the reading
+    time as local wall clock and its date. Rows are deduplicated over
+    ``columns``; the UTC time stays in the row, so two instants sharing a local
+    time (clocks going back) stay apart.
     """
-    live = landing_rows.where(F.coalesce(landing.effective_operation() != F.lit("D"), F.lit(False)))
-    rows = landing.typed(landing.stamp(live)).where(F.col("rovertimestamp") >= ts_literal(POSITIONS_FROM))
-    local = utc_to_local("rovertimestamp")
+    rows = changes.where(live_operation())
+    if since is not None:
+        rows = rows.where(F.col(time_column) >= ts_literal(since))
+    local = utc_to_local(time_column, zone)
     rows = rows.withColumns({"sourcesystemtimestamp": local, "sourcesystemdate": F.to_date(local)})
     return rows.select(*columns).distinct()
 
 
+def curated_positions(landing_rows: DataFrame, columns=POSITION_COLUMNS) -> DataFrame:
+    """Published positions from landing rows: snapshot rows count as ``L``, times parsed.
+
+    The same reading landed in two files appears once.
+    """
+    rows = landing.typed(landing.stamp(landing_rows)).withColumn("dboperationtype", landing.effective_operation())
+    return curate_readings(rows, columns, since=POSITIONS_FROM)
+
+
 def curate_position(spark: SparkSession, root: str, out: str | None = None, table: str = "position") -> DataFrame:
     """Write positions by local date (only dates present are replaced) and register the partitions."""
     table_dir = f"{out or fresh_dir(spark, 'position')}/position"
