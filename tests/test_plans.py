@@ -1,6 +1,7 @@
 """Physical plan shapes: shuffles, pushdown, pruning, and no slow paths."""
 
 import contextlib
+import re
 import importlib
 import io
 import os
@@ -37,7 +38,9 @@ def test_latest_shuffles_rows_once_and_reuses_it_for_distinct(spark, no_broadcas
     text = plan(units.changed_created(units.units(spark, _root())))
     assert "Window" not in text
     assert text.count("Exchange (") == 3  # rows by (key, versions); partial maxima; maxima to the join
-    assert "hashpartitioning(gkey" in text and "__v0" in text
+    # The full-row exchange hashes on the key and both version values, so one
+    # key's rows spread over tasks by version.
+    assert re.search(r"hashpartitioning\(gkey#\d+L, __v0#\d+, __v1#\d+", text)
 
 
 def test_window_form_has_one_exchange(spark, no_broadcast):
