@@ -1,10 +1,10 @@
 """Physical plan shapes: shuffles, pushdown, pruning, and no slow paths."""
 
 import contextlib
-import re
 import importlib
 import io
 import os
+import re
 
 import pytest
 
