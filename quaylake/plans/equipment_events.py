@@ -102,7 +102,7 @@ def unknown_operator_events(spark: SparkSession, root: str, out: str | None = No
     return publish(spark, quarantined, "unknown_operator_events", out)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 CURATE_ECEVENT_LATEST_SQL = """
 WITH w AS (SELECT *, max("timestamp") OVER (PARTITION BY gkey) AS m FROM ecevent_changes WHERE gkey IS NOT NULL)

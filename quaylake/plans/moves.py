@@ -111,7 +111,7 @@ def move_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     return cycle_times(curated_moves(moves(spark, root)))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 CURATE_MOVE_EVENT_SQL = """
 WITH w AS (

@@ -36,7 +36,7 @@ from quaylake.workspace import fresh_dir, run_clock
 
 # High-water mark used when nothing has been published yet.
 FIRST_HIGH_WATER = dt.datetime(2018, 3, 3)
-# "Today" of the reference runs: events before this instant are eligible.
+# The day sessions are derived up to: events before this instant are eligible.
 TODAY = dt.datetime(2018, 12, 1)
 # End of the first run when a derivation is split in two runs.
 FIRST_RUN_TODAY = dt.datetime(2018, 7, 1)
@@ -423,10 +423,10 @@ def sessions_resume(spark: SparkSession, root: str, out: str | None = None) -> D
     return read_sessions(spark, table_dir)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 def session_events_sql(high_water: str, today: str) -> str:
-    """Reference SQL of the session events between two SQL timestamp expressions."""
+    """SQL (DuckDB) of the session events between two SQL timestamp expressions."""
     return f"""
 WITH evl AS ({ev.CURATE_ECEVENT_LATEST_SQL})
 SELECT CAST(e.ectimestamp AS DATE) AS dt, e.che_name, u.name,

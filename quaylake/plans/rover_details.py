@@ -77,7 +77,7 @@ def vehicle_type_history(spark: SparkSession, root: str) -> DataFrame:
     return type_history(details(spark, root))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 CURATE_ROVER_DETAILS_SQL = """
 WITH m AS (

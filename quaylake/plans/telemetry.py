@@ -211,7 +211,7 @@ def late_position_readings(spark: SparkSession, root: str) -> DataFrame:
     return late_readings(landed(spark, root))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 _PARSE = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?') "

@@ -229,7 +229,7 @@ def compact_change_log(spark: SparkSession, root: str, out: str | None = None) -
     return publish(spark, compact(units(spark, root)), "unit_changes_compacted", out)
 
 
-# --- reference SQL (DuckDB, over the raw tables as views) ------------------
+# --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 _UNIT_COLS_SQL = (
     "sourcesystem, gkey, id, category, freight_kind, line_op, visit_state, goods_and_ctr_wt_kg, "

@@ -78,7 +78,7 @@ def read_workorder_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return read_log(spark, log_dir)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 _ID_SQL = (
     "CASE WHEN regexp_full_match(trim(workorderid, ' '), '[+-]?[0-9]+') "

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL run by DuckDB."""
+"""Every job with a SQL statement of its result gives the same rows as that SQL run by DuckDB."""
 
 import importlib
 import os
@@ -31,7 +31,7 @@ CASES = _cases()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,query,sql", CASES, ids=[c[1] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, module, query, sql):
+def test_job_matches_its_sql(spark, folder, module, query, sql):
     root = os.path.join(data_root(), folder)
     mod = importlib.import_module(f"quaylake.plans.{module}")
     assert_same(getattr(mod, query)(spark, root), root, getattr(mod, sql))
