@@ -15,6 +15,7 @@ own output instead of duplicating it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -50,10 +51,13 @@ def ingest_changes(
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     run_ts: dt.datetime | None = None,
+    to_log: Callable[[DataFrame, dt.datetime], DataFrame] = landing.change_load,
 ) -> dt.datetime:
     """Append the change files that landed since the last run to the change log.
 
-    Rows of snapshot files are skipped (they go through the snapshot load).
+    ``to_log`` turns a batch of landed rows into change-log rows stamped with
+    the run's load time; the default handles telemetry landing rows (rows of
+    snapshot files are skipped, since they go through the snapshot load).
     Every row written by this run carries the same whole-second load time,
     which is returned.
     """
@@ -61,7 +65,7 @@ def ingest_changes(
     stream = _file_stream(spark, landing_dir, schema, max_files_per_trigger, archive_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = landing.change_load(batch, run_ts)
+        rows = to_log(batch, run_ts)
         sinks.append_load(rows, log_dir, f"stream-{batch_id:08d}")
 
     query = (
