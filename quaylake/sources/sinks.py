@@ -222,7 +222,7 @@ def with_conf(spark: SparkSession, key: str, value: str, action):
             spark.conf.set(key, old)
 
 
-def append_batch(df: DataFrame, log_dir: str, column: str, batch_id: int) -> list:
+def append_batch(df: DataFrame, log_dir: str, column: str, batch_id: str) -> list:
     """Append one micro-batch to a log partitioned by ``column`` then batch id.
 
     Dynamic partition overwrite replaces only this batch's folders, so a
@@ -230,7 +230,7 @@ def append_batch(df: DataFrame, log_dir: str, column: str, batch_id: int) -> lis
     Returns the non-NULL ``column`` values the batch touched (bounded by the
     partitioning: buckets or calendar days).
     """
-    rows = df.withColumn("batch", F.lit(batch_id).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df.withColumn("batch", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = sorted(r[0] for r in rows.select(column).distinct().collect() if r[0] is not None)
         (

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaylake.sources import sinks
+from quaylake.streaming.ingest import stream_tag
 
 BUCKET = "bucket"
 
@@ -58,8 +59,11 @@ def keep_curated_current(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source_dir)
 
+    tag = stream_tag(checkpoint)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = sinks.append_batch(batch.withColumn(BUCKET, bucket_of(key, buckets)), log_dir, BUCKET, batch_id)
+        rows = batch.withColumn(BUCKET, bucket_of(key, buckets))
+        touched = sinks.append_batch(rows, log_dir, BUCKET, f"{tag}-{batch_id:08d}")
         if not touched:
             return
         log = sinks.read_partitions(spark, log_dir, BUCKET, touched).drop("batch", BUCKET)

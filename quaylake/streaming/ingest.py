@@ -15,6 +15,7 @@ own output instead of duplicating it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,15 @@ from quaylake.sources import landing, sinks
 from quaylake.workspace import run_clock
 
 
+def stream_tag(checkpoint_dir: str) -> str:
+    """A short name of a stream's checkpoint.
+
+    Batch ids restart at 0 under a new checkpoint; tagging output folders with
+    the checkpoint keeps a restarted stream from overwriting earlier batches.
+    """
+    return hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:10]
+
+
 def _file_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -63,10 +73,11 @@ def ingest_changes(
     """
     run_ts = run_ts or run_clock()
     stream = _file_stream(spark, landing_dir, schema, max_files_per_trigger, archive_dir)
+    tag = stream_tag(checkpoint_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = to_log(batch, run_ts)
-        sinks.append_load(rows, log_dir, f"stream-{batch_id:08d}")
+        sinks.append_load(rows, log_dir, f"stream-{tag}-{batch_id:08d}")
 
     query = (
         stream.writeStream.foreachBatch(write_batch)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from quaylake.functions import parse_time_text, utc_to_local
 from quaylake.plans.telemetry import POSITION_COLUMNS, POSITIONS_FROM, curated_positions
 from quaylake.sources import sinks
+from quaylake.streaming.ingest import stream_tag
 
 DATE = "sourcesystemdate"
 # No published reading has a local date before this (the UTC cut-off shifted west).
@@ -43,8 +44,11 @@ def keep_positions_current(
     stream = reader.load(landing_dir)
     local_date = F.to_date(utc_to_local(parse_time_text("rovertimestamp")))
 
+    tag = stream_tag(checkpoint)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = sinks.append_batch(batch.withColumn(DATE, local_date), log_dir, DATE, batch_id)
+        rows = batch.withColumn(DATE, local_date)
+        touched = sinks.append_batch(rows, log_dir, DATE, f"{tag}-{batch_id:08d}")
         # Rows without a parsable reading time, or local dates wholly before
         # the publication cut-off, never publish; their dates are not rewritten.
         touched = [day for day in touched if day >= FIRST_LOCAL_DATE]
