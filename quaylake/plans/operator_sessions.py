@@ -32,7 +32,7 @@ from quaylake.plans import equipment_events as ev
 from quaylake.plans import moves as mv
 from quaylake.plans.common import publish, published_dir
 from quaylake.sources import files
-from quaylake.workspace import fresh_dir, run_clock
+from quaylake.workspace import fresh_dir, materialize, run_clock
 
 # High-water mark used when nothing has been published yet.
 FIRST_HIGH_WATER = dt.datetime(2018, 3, 3)
@@ -215,23 +215,28 @@ def derive_sessions(
     curated_events: DataFrame, user_rows: DataFrame, high_water: dt.datetime, today: dt.datetime
 ) -> DataFrame:
     events = session_events_of(curated_events, user_rows, high_water, today, distinct_accounts=True)
-    return sessions_of(pairs_of(events))
+    return sessions_of(materialize(pairs_of(events)))
+
+
+def materialized_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Session pairs computed once: the closing steps read them twice (rows and per-day summary)."""
+    return materialize(pair_sessions(spark, root))
 
 
 def close_last_session(spark: SparkSession, root: str) -> DataFrame:
-    return close_last_of(pair_sessions(spark, root))
+    return close_last_of(materialized_pairs(spark, root))
 
 
 def close_at_next_logon(spark: SparkSession, root: str) -> DataFrame:
-    return close_at_next_logon_of(pair_sessions(spark, root))
+    return close_at_next_logon_of(materialized_pairs(spark, root))
 
 
 def repair_inverted_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return repair_of(pair_sessions(spark, root))
+    return repair_of(materialized_pairs(spark, root))
 
 
 def operator_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return sessions_of(pair_sessions(spark, root))
+    return sessions_of(materialized_pairs(spark, root))
 
 
 # --- reports over sessions -------------------------------------------------
@@ -314,8 +319,8 @@ def orphans_of(events: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def orphan_logoff_sessions(spark: SparkSession, root: str) -> DataFrame:
-    events = pairing_events(spark, root)
-    return orphans_of(events, pairs_of(events))
+    events = materialize(pairing_events(spark, root))
+    return orphans_of(events, materialize(pairs_of(events)))
 
 
 def attribute_moves(curated_moves: DataFrame, raw_events: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -327,7 +332,7 @@ def attribute_moves(curated_moves: DataFrame, raw_events: DataFrame, sessions: D
     (machine name, day) plus a range check, never a per-machine cross product.
     A move with no match gives one row with the session columns NULL.
     """
-    moves = curated_moves.select("mve_gkey", "che_carry", "t_fetch").distinct()
+    moves = materialize(curated_moves.select("mve_gkey", "che_carry", "t_fetch").distinct())
     names = (
         raw_events.where(F.col("che_id").isNotNull() & F.col("che_name").isNotNull())
         .select(F.col("che_id").alias("__che_id"), F.col("che_name").alias("__machine"))

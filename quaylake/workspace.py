@@ -13,7 +13,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +33,18 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running quaylake jobs")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For a small intermediate used by several branches of a job (session events,
+    session pairs): every branch then reads the checkpoint instead of
+    recomputing the scans and shuffles upstream, and a lost executor does not
+    send the job back to the raw change logs.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared root, unique to this call."""
     stamp = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S")
