@@ -48,21 +48,28 @@ def route_position_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.route(landed(spark, root))
 
 
-def quarantine_of(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landing rows into (quarantined with reason, clean)."""
-    reasoned = rows.withColumn("reason", landing.rejection_reason())
-    bad = reasoned.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    clean = reasoned.where(F.col("reason").isNull()).drop("reason")
-    return bad, clean
+def checked(rows: DataFrame) -> DataFrame:
+    """Landing rows with ``reason`` (NULL for clean rows) and ``status`` (``quarantine`` or ``clean``)."""
+    reason = landing.rejection_reason()
+    status = F.when(reason.isNotNull(), F.lit("quarantine")).otherwise(F.lit("clean"))
+    return rows.withColumns({"reason": reason, "status": status})
 
 
 def validate_position_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Quarantine bad landing rows to their own folder and pass clean rows on; returns the quarantine."""
+    """Quarantine bad landing rows with their reason and pass clean rows on; returns the quarantine.
+
+    One pass over the landing rows writes both folders: ``status=quarantine``
+    (rows with a reason) and ``status=clean`` (the rows that go on to the
+    change log).
+    """
     base = out or fresh_dir(spark, "position-landing")
-    bad, clean = quarantine_of(landed(spark, root))
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{base}/clean")
-    return spark.read.parquet(f"{base}/quarantine")
+    checked(landed(spark, root)).write.mode("overwrite").partitionBy("status").parquet(f"{base}/checked")
+    return spark.read.parquet(f"{base}/checked/status=quarantine").select(*QUARANTINE_COLUMNS)
+
+
+def clean_landing(spark: SparkSession, checked_dir: str) -> DataFrame:
+    """The clean rows of a checked landing folder, with the landing columns only."""
+    return spark.read.parquet(f"{checked_dir}/status=clean").select(*landing.LANDING_COLUMNS)
 
 
 def load_position_initial(spark: SparkSession, root: str, log_dir: str | None = None) -> DataFrame:
