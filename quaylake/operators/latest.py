@@ -24,8 +24,10 @@ Two physical forms compute the same result:
 
 ``aggregate`` (default)  per-key maxima by ``groupBy`` (partial aggregation
     before the shuffle), then an equi-join of the rows to the maxima on the key
-    *and* the version values. The rows are hash-partitioned on (key, versions),
-    so one hot key with many versions is spread over many tasks instead of
+    *and* the version values. Rows are first deduplicated with map-side
+    partial aggregation, so a large group of byte-equal copies collapses
+    before any shuffle; then they are hash-partitioned on (key, versions), so
+    one hot key with many versions is spread over many tasks instead of
     landing in one. The final distinct reuses the join's partitioning.
 ``window``  ``max(v) over (partition by key)``: one exchange, but every row of a
     key goes to one task, so a hot key becomes one straggler task.
@@ -118,10 +120,6 @@ def not_soft_deleted(flag: str = "is_deleted") -> Column:
     return F.coalesce(F.col(flag) == F.lit(False), F.lit(False))
 
 
-def _output_name(c: str | Column) -> str | None:
-    return c if isinstance(c, str) else None
-
-
 def latest(
     df: DataFrame,
     key: Sequence[str],
@@ -172,19 +170,7 @@ def latest(
         for m, v in zip(mnames, versions):
             matched = matched.where(v.row_value() == F.col(m))
     elif method == "aggregate":
-        maxima = (
-            df.where(_all_not_null(key))
-            .groupBy(*key)
-            .agg(*[v.key_maximum(only).alias(m) for m, v in zip(mnames, versions)],
-                 *[agg.alias(cnames[c]) for c, agg in carry.items()])
-        )
-        kalias = {k: f"__k_{k}" for k in key}
-        maxima = maxima.withColumnsRenamed(kalias)
-        rows = df.withColumns({n: v.row_value() for n, v in zip(vnames, versions)})
-        cond = [F.col(k) == F.col(kalias[k]) for k in key] + [
-            F.col(n) == F.col(m) for n, m in zip(vnames, mnames)
-        ]
-        matched = rows.join(maxima, on=_conjunction(cond), how="inner")
+        return _latest_by_join(df, key, versions, columns, only, post, carry, vnames, mnames, cnames)
     else:
         raise ValueError(f"unknown method {method!r}")
 
@@ -192,16 +178,45 @@ def latest(
         matched = matched.where(p)
     if carry:
         matched = matched.withColumns({c: F.col(cnames[c]) for c in carry})
-
-    names = [_output_name(c) for c in columns]
-    if method == "aggregate" and all(k in names for k in key):
-        # Version values of surviving rows are functions of the key, so adding
-        # them to the distinct changes nothing but lets it reuse the join's
-        # hash partitioning on (key, versions) instead of shuffling again.
-        return matched.select(*columns, *vnames).distinct().drop(*vnames)
     return matched.select(*columns).distinct()
 
 
+def _latest_by_join(df, key, versions, columns, only, post, carry, vnames, mnames, cnames) -> DataFrame:
+    """The aggregate form of ``latest`` (see the module notes)."""
+    maxima = (
+        df.where(_all_not_null(key))
+        .groupBy(*key)
+        .agg(*[v.key_maximum(only).alias(m) for m, v in zip(mnames, versions)],
+             *[agg.alias(cnames[c]) for c, agg in carry.items()])
+    )
+    kalias = {k: f"__k_{k}" for k in key}
+    maxima = maxima.withColumnsRenamed(kalias)
+    # Filters after the match only read the row itself, so they may run first.
+    rows = df
+    for p in post:
+        rows = rows.where(p)
+    # Each row is cut down to what the rule publishes plus its key and version
+    # values, then deduplicated with map-side partial aggregation: a group of
+    # copies (or of replays differing only in unpublished columns), however
+    # large, reaches the shuffle as one row per map task.
+    published = [c for c in columns if not (isinstance(c, str) and c in carry)]
+    names = {c for c in columns if isinstance(c, str)}
+    hidden_keys = [k for k in key if k not in names]
+    rows = rows.select(*published, *hidden_keys, *[v.row_value().alias(n) for n, v in zip(vnames, versions)])
+    rows = rows.distinct()
+    published_names = iter(rows.columns[: len(published)])
+    final = [c if isinstance(c, str) and c in carry else next(published_names) for c in columns]
+    cond = [F.col(k) == F.col(kalias[k]) for k in key] + [F.col(n) == F.col(m) for n, m in zip(vnames, mnames)]
+    matched = rows.join(maxima, on=_conjunction(cond), how="inner")
+    if carry:
+        matched = matched.withColumns({c: F.col(cnames[c]) for c in carry})
+    if hidden_keys:
+        return matched.select(*final).distinct()
+    # Rows were distinct over (published, versions); survivors' version
+    # values are fixed by the key, which is published, so they stay distinct.
+    return matched.select(*final)
+
+
 def _conjunction(conds: Sequence[Column]) -> Column:
     return functools.reduce(lambda a, b: a & b, conds)
 
@@ -214,12 +229,13 @@ def matching_rows(
     df: DataFrame,
     key: Sequence[str],
     versions: Sequence[Version],
-    op: str = "dboperationtype",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """All input columns of the rows that hold every version maximum of their key.
+    """The distinct rows (over ``columns``, default all) that hold every version maximum of their key.
 
-    No delete filter, no projection and no distinct: the raw material for
-    reports on tombstones, ties and vanished keys.
+    No delete filter: the raw material for reports on tombstones, ties and
+    vanished keys. Rows are deduplicated with map-side partial aggregation
+    before they are shuffled to the match, so a group of copies collapses first.
     """
     key = list(key)
     mnames = [f"__m{i}" for i in range(len(versions))]
@@ -231,11 +247,15 @@ def matching_rows(
         .agg(*[v.key_maximum().alias(m) for m, v in zip(mnames, versions)])
         .withColumnsRenamed(kalias)
     )
-    rows = df.withColumns({n: v.row_value() for n, v in zip(vnames, versions)})
+    wanted = list(columns) if columns is not None else df.columns
+    hidden = [k for k in key if k not in wanted]
+    rows = df.select(*wanted, *hidden, *[v.row_value().alias(n) for n, v in zip(vnames, versions)]).distinct()
     cond = [F.col(k) == F.col(kalias[k]) for k in key] + [
         F.col(n) == F.col(m) for n, m in zip(vnames, mnames)
     ]
-    return rows.join(maxima, on=_conjunction(cond), how="left_semi").drop(*vnames)
+    matched = rows.join(maxima, on=_conjunction(cond), how="left_semi").select(*wanted)
+    # Without the key, different keys may leave equal rows behind.
+    return matched.distinct() if hidden else matched
 
 
 def key_maxima(df: DataFrame, key: Sequence[str], versions: Sequence[Version]) -> DataFrame:

@@ -172,7 +172,7 @@ def tied_units(spark: SparkSession, root: str) -> DataFrame:
 
 def tombstoned_units(spark: SparkSession, root: str) -> DataFrame:
     """Units removed because every row holding their newest version is soft-deleted."""
-    matched = matching_rows(units(spark, root), ["gkey"], CHANGED_CREATED).distinct()
+    matched = matching_rows(units(spark, root), ["gkey"], CHANGED_CREATED)
     return (
         matched.groupBy("gkey")
         .agg(
@@ -197,7 +197,7 @@ def vanished_units(spark: SparkSession, root: str) -> DataFrame:
             F.max("created").alias("max_created"),
         )
     )
-    matched_keys = matching_rows(changes, ["gkey"], CHANGED_CREATED).select("gkey")
+    matched_keys = matching_rows(changes, ["gkey"], CHANGED_CREATED, columns=["gkey"])
     return per_key.join(matched_keys, "gkey", "left_anti")
 
 

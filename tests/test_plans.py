@@ -34,10 +34,12 @@ def _root():
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_latest_shuffles_rows_once_and_reuses_it_for_distinct(spark, no_broadcast):
+def test_latest_collapses_copies_before_the_shuffle_and_reuses_it_for_distinct(spark, no_broadcast):
     text = plan(units.changed_created(units.units(spark, _root())))
     assert "Window" not in text
-    assert text.count("Exchange (") == 3  # rows by (key, versions); partial maxima; maxima to the join
+    # Copies collapsed (map-side partial distinct); rows by (key, versions);
+    # partial maxima; maxima to the join. The final distinct adds none.
+    assert text.count("Exchange (") == 4
     # The full-row exchange hashes on the key and both version values, so one
     # key's rows spread over tasks by version.
     assert re.search(r"hashpartitioning\(gkey#\d+L, __v0#\d+, __v1#\d+", text)
