@@ -23,12 +23,11 @@ Deletes are handled by one of four settings:
 Two physical forms compute the same result:
 
 ``aggregate`` (default)  per-key maxima by ``groupBy`` (partial aggregation
-    before the shuffle), then an equi-join of the rows to the maxima on the key
-    *and* the version values. Rows are first deduplicated with map-side
-    partial aggregation, so a large group of byte-equal copies collapses
-    before any shuffle; then they are hash-partitioned on (key, versions), so
-    one hot key with many versions is spread over many tasks instead of
-    landing in one. The final distinct reuses the join's partitioning.
+    before the shuffle). Rows are cut down to what the rule publishes plus key
+    and version values and deduplicated with map-side partial aggregation, so
+    a large group of byte-equal copies collapses before any shuffle; then they
+    are joined to the maxima on the key *and* the version values, so one hot
+    key with many versions is spread over many tasks instead of landing in one.
 ``window``  ``max(v) over (partition by key)``: one exchange, but every row of a
     key goes to one task, so a hot key becomes one straggler task.
 """
