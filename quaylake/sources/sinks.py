@@ -117,15 +117,8 @@ def register_partitions(
     """
     if spark.catalog.tableExists(table) and table_location(spark, table) != _qualified(spark, path):
         spark.sql(f"DROP TABLE {_quote(table)}")
-    if not spark.catalog.tableExists(table):
-        fields = [f for f in schema.fields if f.name != date_column]
-        fields += [f for f in schema.fields if f.name == date_column]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        spark.sql(
-            f"CREATE TABLE {_quote(table)} ({ddl}) USING parquet "
-            f"PARTITIONED BY (`{date_column}`) LOCATION '{path}'"
-        )
-    spark.catalog.recoverPartitions(table)
+    if not partitioned_table(spark, table, path, schema, date_column):
+        spark.catalog.recoverPartitions(table)
 
 
 def write_fanout(df: DataFrame, sinks: Sequence[tuple[Sequence, str, str, dict]]) -> None:
@@ -144,10 +137,14 @@ def write_fanout(df: DataFrame, sinks: Sequence[tuple[Sequence, str, str, dict]]
 
 def partitioned_table(
     spark: SparkSession, table: str, table_dir: str, schema: T.StructType, partition_column: str
-) -> None:
-    """Create (or re-attach after a restart) a catalog table over a partitioned folder."""
+) -> bool:
+    """Create (or re-attach after a restart) a catalog table over a partitioned folder.
+
+    Returns whether the table was created; a new table picks up the partitions
+    already in the folder.
+    """
     if spark.catalog.tableExists(table):
-        return
+        return False
     fields = [f for f in schema.fields if f.name != partition_column]
     fields += [f for f in schema.fields if f.name == partition_column]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
@@ -157,6 +154,7 @@ def partitioned_table(
     )
     if files.exists(spark, table_dir):
         spark.catalog.recoverPartitions(table)
+    return True
 
 
 def replace_partitions(
