@@ -10,6 +10,8 @@ analytics tables:
                 whole-second arithmetic, id resolution, text cleaning.
 * ``operators`` the reusable relational operators: the ``latest`` family of
                 change-log curation rules, payload history, as-of pairing.
+* ``spec``      ``CurationSpec``: one declaration per published table (source,
+                key, versions, deletes, columns); ``plans.catalog`` lists them.
 * ``plans``     the jobs: one function per published table or report, each
                 taking ``(spark, root)`` where ``root`` holds the change logs.
 * ``streaming`` incremental ingestion and curation with Structured Streaming.
@@ -17,4 +19,4 @@ analytics tables:
 Every timestamp is ``timestamp_ntz`` and means UTC unless a name says local.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming", "workspace"]
+__all__ = ["functions", "operators", "plans", "sources", "spec", "streaming", "workspace"]
