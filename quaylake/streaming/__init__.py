@@ -1,0 +1 @@
+"""Incremental ingestion and curation with Structured Streaming (``availableNow`` runs)."""
