@@ -287,7 +287,9 @@ def utilisation_of(sessions: DataFrame) -> DataFrame:
         F.sum(seconds_between("start", "end")).cast("long").alias("covered_seconds")
     )
     counts = pieces.groupBy("che_name", "day").agg(
-        F.count_distinct("name", "logon").alias("n_sessions"), F.count_distinct("name").alias("n_operators")
+        # A session of an account without a name still counts; operators are the known names.
+        F.count_distinct(F.struct("name", "logon")).alias("n_sessions"),
+        F.count_distinct("name").alias("n_operators"),
     )
     return covered.join(counts, ["che_name", "day"]).select(
         "che_name", "day", "covered_seconds", "n_sessions", "n_operators"
