@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the entries whose shingle another row holds too; ``counts`` says how many rows do."""
     blocks = []
     for batch in batches:
-        heads = batch.filter(pa.compute.is_valid(batch.column("names")))
+        heads = batch.filter(pc.is_valid(batch.column("names")))
         if heads.num_rows:
             yield heads
-        blocks += batch.filter(pa.compute.is_valid(batch.column("grams"))).select(["part", "piece", "rows", "grams"]).to_pylist()
+        blocks += batch.filter(pc.is_valid(batch.column("grams"))).select(["part", "piece", "rows", "grams"]).to_pylist()
     if not blocks:
         return
     grams = np.concatenate([np.frombuffer(b["grams"], np.uint64) for b in blocks])
