@@ -18,7 +18,7 @@ _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """base**0 ... base**(n-1) modulo 2**64, grown by doubling and kept."""
     while len(known := _powers[base]) < n:
-        _powers[base] = np.concatenate([known, known * (known[-1] * base)])
+        _powers[base] = np.concatenate([known, known * (known[-1:] * base)])
     return known[:n]
 
 
