@@ -9,10 +9,10 @@ import pyarrow as pa
 
 #: Bytes of text hashed at a time; a longer document is hashed alone.
 SLICE = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+_powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -54,14 +54,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & (np.concatenate([[True], space[:-1]]) | edge[:n]))
     ends = np.flatnonzero(inside & (np.concatenate([space[1:], [True]]) | edge[1:])) + 1
     lower = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[lower] * powers(_BASE, n))])
-    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, n + 1)[starts]), np.searchsorted(starts, offsets)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[lower] * powers(BASE, n))])
+    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, n + 1)[starts]), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> list[np.ndarray]:
     """Each row's sorted distinct hashes of ``k`` words in a row; fewer words make one shingle, none make none."""
     words, first = word_hashes(data, offsets)
-    weights = powers(_INVERSE, k + 2)
+    weights = powers(INVERSE, k + 2)
     rolled = np.zeros(max(0, len(words) - k + 1), np.uint64)
     for i in range(k):
         rolled += words[i : len(rolled) + i] * weights[i + 1]
