@@ -119,8 +119,8 @@ class Labeller:
     def run(self, side: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
         n, w = self.hidden, self.weights[side]
         inputs = x @ w[:FEATURES]
-        h = c = np.zeros((x.shape[1], n), np.float32)
-        states, steps = np.zeros((*x.shape[:2], n), np.float32), []
+        h = c = np.zeros((x.shape[1], n), x.dtype)
+        states, steps = np.zeros((*x.shape[:2], n), x.dtype), []
         for t in range(len(x)) if side == "a" else range(len(x) - 1, -1, -1):
             gates = inputs[t] + h @ w[FEATURES:]
             i, f, o, g = sigmoid(gates[:, :n]), sigmoid(gates[:, n : 2 * n] + 1), sigmoid(gates[:, 2 * n : 3 * n]), np.tanh(gates[:, 3 * n :])
