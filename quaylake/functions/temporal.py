@@ -18,7 +18,7 @@ FLOOR_TS = dt.datetime(1900, 1, 1)
 TERMINAL_ZONE = "America/New_York"
 
 # A landing time text: date, space, time, and an optional 1 to 9 digit fraction.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
 def _col(c: str | Column) -> Column:

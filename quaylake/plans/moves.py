@@ -111,6 +111,25 @@ def move_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     return cycle_times(curated_moves(moves(spark, root)))
 
 
+def cycle_percentiles(curated: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Median and 95th percentile of fetch-to-put seconds per carrying machine and New York local day of the put.
+
+    Each distinct move counts once; moves put before they were fetched are left
+    out. A percentile's rank is off by at most one part in ``accuracy``.
+    """
+    known = curated.select("mve_gkey", "che_carry", "t_fetch", "t_put").dropna().where("t_put >= t_fetch").distinct()
+    secs = seconds_between("t_fetch", "t_put").cast("double")
+    return known.groupBy("che_carry", F.to_date(utc_to_local("t_put")).alias("put_date")).agg(
+        F.count(F.lit(1)).alias("n_moves"),
+        F.percentile_approx(secs, 0.5, accuracy).alias("p50_seconds"),
+        F.percentile_approx(secs, 0.95, accuracy).alias("p95_seconds"),
+    )
+
+
+def move_cycle_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return cycle_percentiles(curated_moves(moves(spark, root)))
+
+
 # --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 CURATE_MOVE_EVENT_SQL = """

@@ -235,10 +235,15 @@ def repair_inverted_sessions(spark: SparkSession, root: str) -> DataFrame:
     return repair_of(materialized_pairs(spark, root))
 
 
-def operator_sessions(spark: SparkSession, root: str) -> DataFrame:
+def rebuilt_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions_of(materialized_pairs(spark, root))
 
 
+def operator_sessions(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Rebuild all operator sessions and append them to a session table as one run; returns the run."""
+    return append_run(rebuilt_sessions(spark, root), table_dir or fresh_dir(spark, "sessions"))
+
+
 # --- reports over sessions -------------------------------------------------
 
 
@@ -252,7 +257,7 @@ def session_hours_of(sessions: DataFrame) -> DataFrame:
 
 
 def operator_session_hours(spark: SparkSession, root: str) -> DataFrame:
-    return session_hours_of(operator_sessions(spark, root))
+    return session_hours_of(rebuilt_sessions(spark, root))
 
 
 def utilisation_of(sessions: DataFrame) -> DataFrame:
@@ -298,7 +303,7 @@ def utilisation_of(sessions: DataFrame) -> DataFrame:
 
 def machine_day_utilisation(spark: SparkSession, root: str) -> DataFrame:
     """Per machine and day, seconds covered by rebuilt sessions (overlaps merged)."""
-    return utilisation_of(operator_sessions(spark, root))
+    return utilisation_of(rebuilt_sessions(spark, root))
 
 
 def orphans_of(events: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -366,7 +371,7 @@ def attribute_moves(curated_moves: DataFrame, raw_events: DataFrame, sessions: D
 
 def move_operator_attribution(spark: SparkSession, root: str) -> DataFrame:
     return attribute_moves(
-        mv.curated_moves(mv.moves(spark, root)), ev.events(spark, root), operator_sessions(spark, root)
+        mv.curated_moves(mv.moves(spark, root)), ev.events(spark, root), rebuilt_sessions(spark, root)
     )
 
 
@@ -389,6 +394,15 @@ def high_water(spark: SparkSession, table_dir: str, default: dt.datetime = FIRST
     return default if value is None else value
 
 
+def append_run(sessions: DataFrame, table_dir: str, run: str | None = None) -> DataFrame:
+    """Append sessions to a session table as one run; returns its rows, also where there are none."""
+    run = run or f"{run_clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows = sessions.withColumn("run", F.lit(run))
+    rows.write.mode("append").partitionBy("run").parquet(table_dir)
+    table = sessions.sparkSession.read.schema(rows.schema).parquet(table_dir)
+    return table.where(F.col("run") == run).select(*SESSION_COLUMNS)
+
+
 def append_sessions(
     spark: SparkSession,
     curated_events: DataFrame,
@@ -403,9 +417,7 @@ def append_sessions(
     """
     mark = high_water(spark, table_dir)
     sessions = derive_sessions(curated_events, user_rows, mark, today)
-    run = run or f"{run_clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    sessions.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(table_dir)
-    return spark.read.parquet(table_dir).where(F.col("run") == run).select(*SESSION_COLUMNS)
+    return append_run(sessions, table_dir, run)
 
 
 def changes_to_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -425,9 +437,8 @@ def sessions_resume(spark: SparkSession, root: str, out: str | None = None) -> D
     table_dir = published_dir(spark, "sessions", out or fresh_dir(spark, "sessions-resume"))
     events = ev.latest_events(ev.events(spark, root))
     accounts = ev.users(spark, root)
-    append_sessions(spark, events, accounts, table_dir, FIRST_RUN_TODAY, run="1")
-    append_sessions(spark, events, accounts, table_dir, TODAY, run="2")
-    return read_sessions(spark, table_dir)
+    first = append_sessions(spark, events, accounts, table_dir, FIRST_RUN_TODAY, run="1")
+    return first.union(append_sessions(spark, events, accounts, table_dir, TODAY, run="2"))
 
 
 # --- the same results in SQL, run by DuckDB over the raw tables in tests ---

@@ -15,11 +15,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylake.functions.conform import conform, schema_of
 from quaylake.plans import catalog
 from quaylake.plans import equipment_events as ev
 from quaylake.plans import rover_details as rd
 from quaylake.plans import telemetry as tm
 from quaylake.plans.common import published_dir
+from quaylake.plans.schemas import PUBLISHED
 from quaylake.sources import sinks
 from quaylake.workspace import fresh_dir
 
@@ -35,7 +37,8 @@ def _summary(spark: SparkSession, written: Mapping[str, DataFrame]) -> DataFrame
 def _publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -> dict[str, DataFrame]:
     written = {}
     for name, df in tables.items():
-        path = sinks.publish_snapshot(df, published_dir(spark, name, out), table=name)
+        typed = conform(df, schema_of(PUBLISHED[name]))
+        path = sinks.publish_snapshot(typed, published_dir(spark, name, out), table=name)
         written[name] = spark.read.parquet(path)
     return written
 
@@ -62,8 +65,5 @@ def publish_telemetry_tables(spark: SparkSession, root: str, out: str | None = N
     tables = {name: catalog.curated(spark, root, name) for name in TELEMETRY_SPECS}
     tables["vehicletype_history"] = rd.type_history(rd.details(spark, root))
     written = _publish_all(spark, tables, base)
-    position_dir = published_dir(spark, "position", base)
-    table = f"position_{base.rsplit('-', 1)[-1]}"
-    sinks.write_by_date(tm.curated_positions(tm.landed(spark, root)), position_dir, "sourcesystemdate", table=table)
-    written["position"] = spark.table(table)
+    written["position"] = tm.publish_positions(tm.landed(spark, root), published_dir(spark, "position", base), "position")
     return _summary(spark, written)

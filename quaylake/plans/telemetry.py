@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from quaylake.functions import TERMINAL_ZONE, parse_time_text, seconds_between, ts_literal, utc_to_local
 from quaylake.operators import latest, live_operation, strict
+from quaylake.plans.common import published_dir
 from quaylake.sources import landing, sinks
 from quaylake.sources.landing import READING_COLUMNS, TIME_COLUMNS
 from quaylake.sources.tables import ROVER_POSITION, read_log, read_table
-from quaylake.workspace import fresh_dir
+from quaylake.workspace import fresh_dir, materialize
 
 # Load time of the telemetry snapshot, and of the one run that loaded the change files.
 SNAPSHOT_LOAD_TS = dt.datetime(2018, 3, 1, 3, 0, 0)
@@ -56,20 +57,22 @@ def checked(rows: DataFrame) -> DataFrame:
 
 
 def validate_position_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Quarantine bad landing rows with their reason and pass clean rows on; returns the quarantine.
+    """Quarantine bad landing rows with their reason and load clean rows into a change log; returns the quarantine.
 
-    One pass over the landing rows writes both folders: ``status=quarantine``
-    (rows with a reason) and ``status=clean`` (the rows that go on to the
-    change log).
+    One pass over the landing rows writes the folder ``checked``, by status;
+    the clean rows go on to the change log ``log`` beside it.
     """
     base = out or fresh_dir(spark, "position-landing")
-    checked(landed(spark, root)).write.mode("overwrite").partitionBy("status").parquet(f"{base}/checked")
-    return spark.read.parquet(f"{base}/checked/status=quarantine").select(*QUARANTINE_COLUMNS)
+    rows = checked(landed(spark, root))
+    rows.write.mode("overwrite").partitionBy("status").parquet(f"{base}/checked")
+    written = spark.read.schema(rows.schema).parquet(f"{base}/checked")
+    build_change_log(written.where("status = 'clean'").select(*landing.LANDING_COLUMNS), f"{base}/log")
+    return written.where("status = 'quarantine'").select(*QUARANTINE_COLUMNS)
 
 
 def clean_landing(spark: SparkSession, checked_dir: str) -> DataFrame:
     """The clean rows of a checked landing folder, with the landing columns only."""
-    return spark.read.parquet(f"{checked_dir}/status=clean").select(*landing.LANDING_COLUMNS)
+    return spark.read.parquet(checked_dir).where("status = 'clean'").select(*landing.LANDING_COLUMNS)
 
 
 def load_position_initial(spark: SparkSession, root: str, log_dir: str | None = None) -> DataFrame:
@@ -153,10 +156,18 @@ def curated_positions(landing_rows: DataFrame, columns=POSITION_COLUMNS) -> Data
 
 
 def curate_position(spark: SparkSession, root: str, out: str | None = None, table: str = "position") -> DataFrame:
-    """Write positions by local date (only dates present are replaced) and register the partitions."""
-    table_dir = f"{out or fresh_dir(spark, 'position')}/position"
-    sinks.write_by_date(curated_positions(landed(spark, root)), table_dir, "sourcesystemdate", table=table)
-    return spark.read.parquet(table_dir).select(*POSITION_COLUMNS)
+    """Publish positions by local date and register the partitions; returns the dates of this run.
+
+    The table keeps its folder between runs, and only dates present in a run are replaced.
+    """
+    return publish_positions(landed(spark, root), published_dir(spark, "position", out), table)
+
+
+def publish_positions(landing_rows: DataFrame, table_dir: str, table: str) -> DataFrame:
+    spark, positions = landing_rows.sparkSession, materialize(curated_positions(landing_rows))
+    sinks.write_by_date(positions, table_dir, "sourcesystemdate", table=table)
+    dates = positions.select("sourcesystemdate").distinct()
+    return spark.read.schema(positions.schema).parquet(table_dir).join(dates, "sourcesystemdate", "left_semi").select(*POSITION_COLUMNS)
 
 
 def position_latest_per_vehicle(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,13 @@ def load_text(changes: DataFrame) -> DataFrame:
     return clean(changes).distinct()
 
 
-def load_workorder_text(spark: SparkSession, root: str, log_dir: str | None = None) -> DataFrame:
-    """Append the cleaned, deduplicated work orders to the work-order change log as one load."""
+def load_workorder_text(spark: SparkSession, root: str, log_dir: str | None = None, load: str | None = None) -> DataFrame:
+    """Append the cleaned, deduplicated work orders to the work-order change log as one load.
+
+    ``load`` names the load: running one again under its name replaces it.
+    """
     log_dir = log_dir or fresh_dir(spark, "workorder-log")
-    load = f"load-{run_clock():%Y%m%dT%H%M%S}"
+    load = load or f"load-{run_clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     path = sinks.append_load(load_text(workorders(spark, root)), log_dir, load)
     return spark.read.parquet(path)
 

@@ -62,7 +62,13 @@ def publish_snapshot(df: DataFrame, table_dir: str, table: str | None = None) ->
 
 
 def point_table(spark: SparkSession, table: str, path: str) -> None:
-    """Create the catalog table over ``path``, or move an existing one to it."""
+    """Create the catalog table over ``path``, or move an existing one to it.
+
+    A table whose columns have changed is registered anew; that touches no files.
+    """
+    columns = spark.read.parquet(path).schema.simpleString()
+    if spark.catalog.tableExists(table) and spark.table(table).schema.simpleString() != columns:
+        spark.sql(f"DROP TABLE {_quote(table)}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)

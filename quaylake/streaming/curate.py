@@ -59,11 +59,9 @@ def keep_curated_current(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source_dir)
 
-    tag = stream_tag(checkpoint)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BUCKET, bucket_of(key, buckets))
-        touched = sinks.append_batch(rows, log_dir, BUCKET, f"{tag}-{batch_id:08d}")
+        touched = sinks.append_batch(rows, log_dir, BUCKET, f"{stream_tag(spark, checkpoint)}-{batch_id:08d}")
         if not touched:
             return
         log = sinks.read_partitions(spark, log_dir, BUCKET, touched).drop("batch", BUCKET)

@@ -8,14 +8,14 @@ runs; a run that finds no new file writes nothing.
 Batches are written with ``foreachBatch`` into the change-log folder shared
 with snapshot loads (a streaming file sink's own folder would hide files
 written by batch jobs). Each micro-batch goes to a sub-folder named by its
-batch id with ``overwrite``, so a batch replayed after a failure replaces its
+query and batch id with ``overwrite``, so a batch replayed after a failure replaces its
 own output instead of duplicating it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,14 @@ from quaylake.sources import landing, sinks
 from quaylake.workspace import run_clock
 
 
-def stream_tag(checkpoint_dir: str) -> str:
-    """A short name of a stream's checkpoint.
+def stream_tag(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark stored for the stream when it began the checkpoint.
 
-    Batch ids restart at 0 under a new checkpoint; tagging output folders with
-    the checkpoint keeps a restarted stream from overwriting earlier batches.
+    Batch ids restart at 0 under a new checkpoint, also one at an old path.
+    Output folders tagged with the stored id keep a new stream from overwriting
+    the batches of an earlier one, while a restarted stream finds its own.
     """
-    return hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:10]
+    return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
 
 
 def _file_stream(
@@ -73,10 +74,9 @@ def ingest_changes(
     """
     run_ts = run_ts or run_clock()
     stream = _file_stream(spark, landing_dir, schema, max_files_per_trigger, archive_dir)
-    tag = stream_tag(checkpoint_dir)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = to_log(batch, run_ts)
+        tag = stream_tag(spark, checkpoint_dir)
         sinks.append_load(rows, log_dir, f"stream-{tag}-{batch_id:08d}")
 
     query = (

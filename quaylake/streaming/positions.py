@@ -44,11 +44,9 @@ def keep_positions_current(
     stream = reader.load(landing_dir)
     local_date = F.to_date(utc_to_local(parse_time_text("rovertimestamp")))
 
-    tag = stream_tag(checkpoint)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(DATE, local_date)
-        touched = sinks.append_batch(rows, log_dir, DATE, f"{tag}-{batch_id:08d}")
+        touched = sinks.append_batch(rows, log_dir, DATE, f"{stream_tag(spark, checkpoint)}-{batch_id:08d}")
         # Rows without a parsable reading time, or local dates wholly before
         # the publication cut-off, never publish; their dates are not rewritten.
         touched = [day for day in touched if day >= FIRST_LOCAL_DATE]

@@ -1,36 +1,27 @@
 """Where jobs put the tables they write, and the run clock.
 
-Published tables, change logs and stream checkpoints live under one shared
-folder. By default that is the folder the cluster names in
-``spark.checkpoint.dir`` (a distributed file system on a cluster); a job never
-falls back to a machine-local temporary folder unless Spark itself runs
-locally and no checkpoint folder is configured.
+Published tables, change logs and stream state live under the folder named by
+the session setting ``spark.quaylake.home``, so that every application finds
+what earlier ones published. Where it is unset, they live under the folder
+named by ``spark.checkpoint.dir``, or else in the SQL warehouse. Checkpoints
+that cut lineage go to a folder of their own for each application, which Spark
+names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for tables written by jobs."""
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="quaylake-")
-        sc.setCheckpointDir(local)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running quaylake jobs")
+    """The shared folder for tables written by jobs; the same for every application with these settings."""
+    for setting in ("spark.quaylake.home", "spark.checkpoint.dir"):
+        if folder := spark.conf.get(setting, None):
+            return folder.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,7 +32,9 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputing the scans and shuffles upstream, and a lost executor does not
     send the job back to the raw change logs.
     """
-    shared_root(df.sparkSession)
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
     return df.checkpoint(eager=True)
 
 
