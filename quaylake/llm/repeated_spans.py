@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from quaylake.workspace import fresh_dir
 #: Bytes of a text whose strings are anchored at a time; longer texts are cut with an overlap.
 SEGMENT = 1 << 22
 _AT = np.uint64(SEGMENT * 2 - 1)
+#: Bytes of open runs that are sorted together; all runs of one anchor are, however many.
+SORTED_BYTES = 1 << 17
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
@@ -117,6 +120,8 @@ class Suffixes:
         sums = prefix_sums(self.data)
         self.steps = [1 << i for i in reversed(range(length.bit_length()))]
         self.spans = {s: span_hashes(sums, np.arange(len(self.data) - s + 1), s) for s in self.steps}
+        wide = self.data.astype(np.uint64)
+        self.heads = sum(wide[i : len(wide) - 7 + i] << np.uint64(56 - 8 * i) for i in range(8))
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes agree, at most ``length``, by binary search."""
@@ -126,8 +131,14 @@ class Suffixes:
         return n
 
     def less(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Most suffixes differ in their first eight bytes; only the others are searched."""
+        one, two = self.heads[a], self.heads[b]
+        out = one < two
+        deep = np.flatnonzero(one == two)
+        a, b = a[deep], b[deep]
         n = self.agree(a, b)
-        return (n < self.length) & (self.data[a + n] < self.data[b + n])
+        out[deep] = (n < self.length) & (self.data[a + n] < self.data[b + n])
+        return out
 
     def sort(self, starts: np.ndarray) -> np.ndarray:
         """A mergesort whose merges place all elements at once: each by its rank in the other half."""
@@ -154,10 +165,30 @@ class Suffixes:
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Take the runs, which come by anchor, some anchors at a time."""
+    waiting, size = [], 0
+    for batch in batches:
+        anchors = batch.column("part").to_numpy()
+        ends = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors))
+        bytes_to = np.cumsum(pc.binary_length(batch.column("held")).to_numpy().astype(np.int64))
+        begin = 0
+        for end in ends.tolist() if len(anchors) else ():
+            # The anchor before this boundary is complete unless the boundary is the batch's end.
+            if begin == 0 and waiting and size >= SORTED_BYTES and waiting[-1].column("part")[-1].as_py() != anchors[0]:
+                yield from _repeated_strings(pa.Table.from_batches(waiting), length)
+                waiting, size = [], 0
+            if end < len(anchors) and size + bytes_to[end - 1] - (bytes_to[begin - 1] if begin else 0) >= SORTED_BYTES:
+                yield from _repeated_strings(pa.Table.from_batches([*waiting, batch.slice(begin, end - begin)]), length)
+                waiting, size, begin = [], 0, end
+        if begin < len(anchors):
+            waiting.append(batch.slice(begin))
+            size += int(bytes_to[-1] - (bytes_to[begin - 1] if begin else 0))
+    if waiting:
+        yield from _repeated_strings(pa.Table.from_batches(waiting), length)
+
+
+def _repeated_strings(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """Strings of open runs that an earlier run holds too, as spans of consecutive starts."""
-    tables = list(batches)
-    if not tables or not (table := pa.Table.from_batches(tables)).num_rows:
-        return
     held = table.column("held").to_pylist()
     key, place, start = (table.column(c).to_numpy() for c in ("row_key", "place", "start"))
     sizes = np.array([len(h) - length + 1 for h in held])
@@ -207,7 +238,7 @@ def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     known = spark.read.parquet(out)
     wanted = known.where("not covered").groupBy("row_key").agg(F.collect_set(F.struct("part", "start", "size")).alias("runs"))
     pieces = texts.join(wanted, "row_key").mapInArrow(lambda b: _bytes_of_runs(b, length), "part long, row_key long, place long, start long, held binary")
-    fine = pieces.repartition(width, "part").mapInArrow(lambda b: _repeats(b, length), "row_key long, start long, size int")
+    fine = pieces.repartition(width, "part").sortWithinPartitions("part").mapInArrow(lambda b: _repeats(b, length), "row_key long, start long, size int")
     spans = known.where("covered").select("row_key", "start", "size").union(fine)
     return spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 

@@ -34,7 +34,8 @@ def made_up_rows():
     return rows + [(900, None), (901, ""), (902, "z" * 3000), (903, passages[0] * 40)]
 
 
-def test_cuts_exactly_what_starts_earlier(spark):
+def test_cuts_exactly_what_starts_earlier(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "SORTED_BYTES", 3000)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, start int").repartition(5)
     for length, piece in ((20, 5), (100, 16)):
