@@ -100,15 +100,20 @@ def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"label": pa.array([label], pa.int32()), "terms": pa.array([terms.tobytes()]), "weights": pa.array([weights[terms].tobytes()])})
 
 
-def fit_neighbours(labelled: DataFrame, *, per_label: int = 1000, dimensions: int = 64, nearest: int = 15) -> Neighbours:
-    """Fit on ``labelled (doc_id, text, label)``: at most ``per_label`` documents of each label 0 and 1, chosen by hashed id."""
+def fit_neighbours(docs: DataFrame, labels: DataFrame, *, per_label: int = 1000, dimensions: int = 64, nearest: int = 15) -> Neighbours:
+    """Fit on ``docs (doc_id, text)`` and ``labels (doc_id, label)``: at most ``per_label`` documents of each label 0 and 1, chosen by hashed id.
+
+    Only ids are shuffled to choose them; their texts are then picked from one scan. Of rows
+    sharing an id, the smallest text counts.
+    """
+    known = labels.select("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
+
     def some(label: int) -> DataFrame:
-        ids = labelled.where(F.col("label") == label).select("doc_id", "label")
-        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        return known.where(F.col("label") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
 
-    chosen = some(0).union(some(1)).distinct()
-    rows = labelled.select("doc_id", "text").join(chosen, "doc_id").select("label", "text").mapInArrow(
-        _weighed, "label int, terms binary, weights binary").collect()
+    chosen = F.broadcast(some(0).union(some(1)))  # 2 * per_label ids at most
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    rows = texts.select("label", "text").mapInArrow(_weighed, "label int, terms binary, weights binary").collect()
     if not rows:
         raise ValueError("no labelled documents to learn from")
     rows.sort(key=lambda r: (r.label, r.terms, r.weights))
@@ -136,10 +141,9 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, text, label)`` of the rows from which labels may be learned."""
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label")).dropna()
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``(doc_id, label)`` of the rows from which labels may be learned."""
+    return labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label")).dropna()
 
 
 def good_documents(docs: DataFrame, model: Neighbours, *, text_col: str = "text", least: float = 0.3) -> DataFrame:
@@ -150,6 +154,6 @@ def good_documents(docs: DataFrame, model: Neighbours, *, text_col: str = "text"
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document: whether its label was held out, its quality score and the prediction."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    score = scorer(spark, fit_neighbours(labelled_documents(docs, read_table(spark, root, "labels"))))
+    score = scorer(spark, fit_neighbours(docs, known_labels(read_table(spark, root, "labels"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -20,7 +20,7 @@ def test_scores_follow_the_text_alone_and_cover_odd_texts(spark):
     good = "Invented words stand here in calm sentences, and each is new."
     bad = "BUY!!! *** NOW!!! *** "
     docs = spark.createDataFrame([(i, f"{good} {i}" if i % 2 else bad * (i + 1), i % 2) for i in range(60)], "doc_id long, text string, label int")
-    model = quality.fit_neighbours(docs)
+    model = quality.fit_neighbours(docs, docs)
     odd = [(None, good, "x"), (1, None, "x"), (2, "", "x"), (3, " \n", "x"), (4, bad * 9000, "x"), (4, bad * 9000, "x")]
     scored = spark.createDataFrame(odd, "doc_id long, text string, score string").withColumn("found", quality.scorer(spark, model)("text"))
     found = [r.found for r in scored.collect()]
