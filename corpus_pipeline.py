@@ -17,8 +17,8 @@ from quaylake.workspace import fresh_dir
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier rejects go; it learns from the labels of the whole corpus."""
-    labelled = quality.labelled_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return quality.good_documents(docs, quality.fit_neighbours(labelled))
+    labels = quality.known_labels(read_table(spark, root, "labels"))
+    return quality.good_documents(docs, quality.fit_neighbours(read_table(spark, root, "documents"), labels))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
