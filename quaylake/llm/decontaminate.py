@@ -9,6 +9,7 @@ shingles decides.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from quaylake.workspace import materialize
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: Bits in which a block of the index may differ, and the radius within which that misses nothing: one block of five has at most 2 of 14 differing bits.
 FLIPS, RADIUS = 2, 14
-#: Rows of the benchmark's index that are broadcast (a few dozen bytes each); more are joined by shuffling.
+#: Rows of the benchmark's indexes that are broadcast at once (a few dozen bytes each).
 BROADCAST_ROWS = 500_000
 
 
@@ -74,8 +75,15 @@ def near_values(sim: str) -> Column:
         for i, (at, width) in enumerate(BLOCKS)) + "))")
 
 
+def broadcast_blocks(rows: DataFrame) -> list[DataFrame]:
+    """``rows`` in blocks small enough to broadcast; nearly always one, and each more costs another pass over what it is joined with."""
+    rows = materialize(rows)
+    blocks = max(1, -(-rows.count() // BROADCAST_ROWS))
+    return [F.broadcast(rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)) == i)) for i in range(blocks)]
+
+
 def small(rows: DataFrame) -> DataFrame:
-    """Computed once, and broadcast if it has few enough rows."""
+    """Computed once, and broadcast if it has few enough rows; more are joined by shuffling."""
     rows = materialize(rows)
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
@@ -95,15 +103,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
     # A similar passage has at least so many of the item's shingles that it cannot lack all of these.
     anchors = F.slice(F.sort_array(F.transform("grams", lambda g, i: F.struct(g.alias("gram"), i.alias("at")))), F.lit(1),
                       (F.size("grams") - F.ceil(F.size("grams") * F.lit(least)) + 1).cast("int"))
-    index = small(items.select(F.size("words").alias("n_words"), F.inline(anchors)).distinct())
-    texts = docs.select(F.col(id_col).alias("doc_id"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(text_col).alias("text"))
-    places = texts.select("row_key", F.posexplode(shingle_hashes(words_of(F.col("text")), words)).alias("pos", "gram")).join(index, "gram")
-    starts = materialize(places.select("row_key", F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("first_word"), "n_words").distinct())
-    # Only texts with such a place are split again, once each.
-    held = starts.groupBy("row_key").agg(F.collect_set(F.struct("first_word", "n_words")).alias("starts"))
-    cut = using(words_of(F.col("text")), lambda all_words: F.transform("starts", lambda s: F.struct(
-        s["first_word"].alias("first_word"), s["n_words"].alias("n_words"), F.slice(all_words, s["first_word"] + 1, s["n_words"]).alias("words"))))
-    windows = materialize(texts.distinct().join(held, "row_key").select("doc_id", "row_key", F.inline(cut)))
+    index = items.select(F.size("words").alias("n_words"), F.inline(anchors)).distinct()
+    texts = docs.select(F.col(id_col).alias("doc_id"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"), words_of(F.col(text_col)).alias("all_words"))
+    texts = texts.withColumn("grams", shingle_hashes(F.col("all_words"), words))
+    # Exploding a plain column lets the join look up each shingle while the word list stays in place: only a match copies words, and no text is shuffled.
+    places = texts.select("doc_id", "row_key", "all_words", F.posexplode_outer("grams").alias("pos", "gram"))
+    first = F.greatest(F.lit(0), F.col("pos") - F.col("at"))
+    found = [places.join(block, "gram").select("doc_id", "row_key", first.alias("first_word"), "n_words",
+                                               F.slice("all_words", first + 1, F.col("n_words")).alias("words")) for block in broadcast_blocks(index)]
+    windows = materialize(reduce(DataFrame.union, found).distinct())
     windows = windows.withColumn("content", F.xxhash64("words"))
     contents = with_simhash(windows.select("content", "words").distinct())
     contents = materialize(contents.withColumn("marks", counted(shingle_hashes(F.col("words"), words))))
