@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quaylake.functions import seconds_between, utc_to_local
 from quaylake.operators import fill, floor, latest, strict
+from quaylake.operators.sequence import next_strictly_later
 from quaylake.plans.common import publish
 from quaylake.sources.tables import MOVE_EVENT_CHANGES, read_table
 from quaylake.spec import CurationSpec
@@ -130,6 +131,25 @@ def move_cycle_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return cycle_percentiles(curated_moves(moves(spark, root)))
 
 
+def stays(curated: DataFrame) -> DataFrame:
+    """Each put of a container with its next fetch and the whole seconds between; both NULL while it still stands there.
+
+    Puts and fetches of a container are one ordered sequence, so no pairs are formed.
+    """
+    known = curated.where(F.col("ufv_gkey").isNotNull())
+    puts = known.where(F.col("t_put").isNotNull()).select("ufv_gkey", "mve_gkey", "to_pos_name", F.col("t_put").alias("at"), F.lit(False).alias("fetched"))
+    fetches = known.where(F.col("t_fetch").isNotNull()).select("ufv_gkey", F.col("t_fetch").alias("at"), F.lit(True).alias("fetched"))
+    marks = puts.unionByName(fetches, allowMissingColumns=True).distinct()
+    placed = next_strictly_later(marks, ["ufv_gkey"], "at", F.col("fetched"), "next_fetch").where(~F.col("fetched"))
+    return placed.select("ufv_gkey", "mve_gkey", "to_pos_name", F.col("at").alias("t_put"), "next_fetch",
+                         seconds_between("at", "next_fetch").alias("stay_seconds"))
+
+
+def container_stays(spark: SparkSession, root: str) -> DataFrame:
+    """How long each container stood where it was put down."""
+    return stays(curated_moves(moves(spark, root)))
+
+
 # --- the same results in SQL, run by DuckDB over the raw tables in tests ---
 
 CURATE_MOVE_EVENT_SQL = """
@@ -196,3 +216,10 @@ SELECT che_carry, put_date, count(*) AS n_moves, min(s) AS min_seconds, avg(s) A
        max(s) AS max_seconds, sum(CASE WHEN s < 0 THEN 1 ELSE 0 END) AS n_negative
 FROM d GROUP BY ALL
 """
+
+CONTAINER_STAYS_SQL = f"""
+WITH live AS ({CURATE_MOVE_EVENT_SQL}),
+p AS (SELECT DISTINCT ufv_gkey, mve_gkey, to_pos_name, t_put FROM live WHERE ufv_gkey IS NOT NULL AND t_put IS NOT NULL),
+n AS (SELECT p.*, (SELECT min(t_fetch) FROM live WHERE live.ufv_gkey = p.ufv_gkey AND live.t_fetch > p.t_put) AS next_fetch FROM p)
+SELECT *, date_diff('second', date_trunc('second', t_put), date_trunc('second', next_fetch)) AS stay_seconds FROM n
+"""

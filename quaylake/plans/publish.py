@@ -11,6 +11,7 @@ Spark from the files just written.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from quaylake.functions.conform import conform, schema_of
 from quaylake.plans import catalog
 from quaylake.plans import equipment_events as ev
+from quaylake.plans import maintenance
 from quaylake.plans import rover_details as rd
 from quaylake.plans import telemetry as tm
 from quaylake.plans.common import published_dir
 from quaylake.plans.schemas import PUBLISHED
+from quaylake.plans.workorders import CURATE_WORKORDER_MULTI_SQL, curate_workorder_multi
 from quaylake.sources import sinks
 from quaylake.workspace import fresh_dir
 
@@ -67,3 +70,21 @@ def publish_telemetry_tables(spark: SparkSession, root: str, out: str | None = N
     written = _publish_all(spark, tables, base)
     written["position"] = tm.publish_positions(tm.landed(spark, root), published_dir(spark, "position", base), "position")
     return _summary(spark, written)
+
+
+def publish_maintenance_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish work orders and the six reference tables; returns rows, distinct ids and latest update of each, empty tables included."""
+    tables = {"workorder": curate_workorder_multi(spark, root)} | maintenance.reference_tables(spark, root)
+    written = _publish_all(spark, tables, out or fresh_dir(spark, "maintenance"))
+    facts = [df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(f"{name}id").alias("n_keys"), F.max("updatetime").alias("last_update"))
+             .select(F.lit(name).alias("table_name"), "*") for name, df in written.items()]
+    return reduce(DataFrame.union, facts)
+
+
+# --- the same result in SQL, run by DuckDB over the raw tables in tests ---
+
+PUBLISH_MAINTENANCE_TABLES_SQL = f"""
+WITH r AS ({maintenance.MAINTENANCE_REFERENCE_TABLES_SQL}), w AS ({CURATE_WORKORDER_MULTI_SQL})
+SELECT 'workorder' AS table_name, count(*) AS n_rows, count(DISTINCT workorderid) AS n_keys, max(updatetime) AS last_update FROM w
+""" + "".join(f"UNION ALL SELECT '{s.table}', count(*), count(DISTINCT {s.key[0]}), max(updatetime) FROM r WHERE table_name = '{s.table}'\n"
+              for s in maintenance.SPECS)

@@ -21,4 +21,21 @@ PUBLISHED = {
     "vehicledetails": "sourcesystem string, chid string, mjid bigint, status string, softwareversion string, "
                       "lastdetailtimestamp timestamp_ntz, lastplctimestamp timestamp_ntz, vehicletypeid bigint",
     "vehicletype_history": "sourcesystem string, chid string, vehicletypeid bigint, status string, audtdateadded timestamp_ntz",
+    "workorder": "sourcesystem string, workorderid bigint, operationalassetid bigint, worktypeid bigint, departmentid bigint, "
+                 "workplan string, issuemessage string, closemessage string, workdone string, estimatedstartdate timestamp_ntz, "
+                 "createtime timestamp_ntz, updatetime timestamp_ntz, rowstatusid tinyint, priority bigint",
+    "operationalasset": "sourcesystem string, operationalassetid bigint, operationalassetname string, operationalassetgroup string, "
+                        "operationalassetstatus string, locationid bigint, serialno string, purchasecost double, "
+                        "installdate timestamp_ntz, createtime timestamp_ntz, updatetime timestamp_ntz, rowstatusid tinyint",
+    "meter": "sourcesystem string, meterid bigint, metername string, operationalassetid bigint, sequence bigint, maximumusage double, "
+             "averageusage double, createtime timestamp_ntz, updatetime timestamp_ntz, rowstatusid tinyint",
+    "task": "sourcesystem string, taskid bigint, taskname string, tasktype string, taskactive string, operationalassetid bigint, "
+            "meterid bigint, frequency bigint, frequencytype string, datelastdone timestamp_ntz, forecaststartdate timestamp_ntz, "
+            "syncdatelastdoneutc timestamp_ntz, createtime timestamp_ntz, updatetime timestamp_ntz, rowstatusid tinyint",
+    "department": "sourcesystem string, departmentid bigint, departmentname string, departmentdescription string, "
+                  "departmenttype string, createtime timestamp_ntz, updatetime timestamp_ntz, rowstatusid tinyint",
+    "location": "sourcesystem string, locationid bigint, locationname string, locationdescription string, gpslatitude double, "
+                "gpslongitude double, locationtype string, createtime timestamp_ntz, updatetime timestamp_ntz, rowstatusid tinyint",
+    "worktype": "sourcesystem string, worktypeid bigint, name string, description string, category string, iscompliance boolean, "
+                "isshutdown boolean, createtime timestamp_ntz, updatetime timestamp_ntz, rowstatusid tinyint",
 }

@@ -13,8 +13,11 @@ ECUSER_CHANGES = "ecuser_changes"
 # Vehicle telemetry: raw landing rows and the rover detail change log.
 ROVER_POSITION = "rover_position"
 ROVER_DETAILS_CHANGES = "rover_details_changes"
-# Maintenance work orders.
+# Maintenance: work orders, assets, tasks, and the small tables that share one change log.
 WORKORDER_CHANGES = "workorder_changes"
+ASSET_CHANGES = "asset_changes"
+TASK_CHANGES = "task_changes"
+REFERENCE_CHANGES = "reference_changes"
 
 
 def table_path(root: str, name: str) -> str:

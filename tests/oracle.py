@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "rover_position", "ecevent_changes", "ecuser_changes", "unit_changes",
     "move_event_changes", "che_session_changes", "rover_details_changes", "workorder_changes",
+    "asset_changes", "task_changes", "reference_changes", "rover_latch", "rover_tire", "rover_tiredetail", "rover_fuel", "rover_impact",
 ]
 
 
