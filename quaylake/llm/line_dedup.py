@@ -1,8 +1,8 @@
 """Drop lines that many documents repeat, keeping them in one document.
 
 Only DataFrame functions are used. Lines become 128-bit hashes of their keys, are
-range-partitioned by hash and sorted by document and position; a streaming rank finds the
-documents that hold a line and the one that keeps it. Documents get a sparse bitmap of the
+range-partitioned by hash and sorted by document; a streaming rank of the documents counts
+those that hold a line and finds the one that keeps it. Documents get a sparse bitmap of the
 lines to keep, and texts are cut only where a caller asks for them.
 """
 
@@ -36,7 +36,7 @@ def keep_bitmaps(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     lines = (rows.withColumn("words", key).where(F.char_length("words") >= min_chars)
              .select("doc", "row_key", "line", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(7), "words").alias("g"),
                      F.pmod(F.xxhash64("doc"), F.lit(SLABS)).alias("slab")))
-    held = Window.partitionBy("h", "g", "slab").orderBy(F.desc("doc"), "line")
+    held = Window.partitionBy("h", "g", "slab").orderBy(F.desc("doc"))
     repeated = (lines.repartitionByRange("h", "slab")
                 .withColumn("nth", F.dense_rank().over(held))
                 .groupBy("h", "g", "slab").agg(F.max("doc").alias("keeper"), F.max("nth").alias("holders"))

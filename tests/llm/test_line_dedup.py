@@ -42,6 +42,14 @@ def test_matches_the_rule_line_by_line(spark):
     assert sorted((-(2**63) if r.doc_id is None else r.doc_id, r.text) for r in got) == by_hand(rows)
 
 
+def test_repeats_in_one_document_count_once(spark):
+    """Invented documents: one line five times in two of them, another once in each of five."""
+    twice, wide = "a line that only two documents hold, again and again", "a line that all five of these documents hold just once"
+    rows = [(1, "\n".join([twice] * 3 + [wide])), (2, "\n".join([twice, wide, twice])), (3, wide), (4, wide), (5, wide)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == [(1, "\n".join([twice] * 3)), (2, f"{twice}\n{twice}"), (3, ""), (4, ""), (5, wide)]
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
