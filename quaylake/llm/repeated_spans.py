@@ -6,6 +6,10 @@ runs with equal anchors can share strings. Runs that are equal as a whole are se
 hash. The others send their bytes to the task of their anchor, which sorts the suffixes there:
 prefix polynomial hashes and binary search find how far two suffixes agree, a mergesort
 compares by that, and neighbours are verified byte by byte.
+
+A phrase that stands in very many texts would send a run of each to one task. Such anchors are
+found beforehand in a few windows of the texts, and their strings travel alone, each to the task
+of its own hash, where equal ones still meet.
 """
 
 from __future__ import annotations
@@ -26,8 +30,11 @@ from quaylake.workspace import fresh_dir
 #: Bytes of a text whose strings are anchored at a time; longer texts are cut with an overlap.
 SEGMENT = 1 << 22
 _AT = np.uint64(SEGMENT * 2 - 1)
-#: Bytes of open runs that are sorted together; all runs of one anchor are, however many.
+#: Bytes of open runs that are sorted together; all runs of an anchor that isn't crowded are.
 SORTED_BYTES = 1 << 17
+#: Crowded anchors are looked for in one of EVERY windows of WINDOW bytes; they lead to at least CROWD different runs there.
+WINDOW, EVERY, CROWD = 1 << 14, 100, 100
+NONE = np.zeros(0, np.int64)
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
@@ -39,8 +46,11 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int)
     return (sums[starts + lengths] - sums[starts]) * powers(INVERSE, len(sums))[starts]
 
 
-def anchored_runs(data: np.ndarray, length: int, piece: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one anchor: first start, number of strings, the anchor's hash and the hash of all their bytes."""
+def anchored_runs(data: np.ndarray, length: int, piece: int, crowded: np.ndarray = NONE) -> tuple[np.ndarray, ...]:
+    """Runs of strings with one anchor: first start, number of strings, the anchor's hash and the hash of all their bytes.
+
+    A string whose anchor is among the sorted ``crowded`` ones is a run of its own, and its hash is mixed into the anchor's.
+    """
     sums = prefix_sums(data)
     hashes = mixed(span_hashes(sums, np.arange(len(data) - piece + 1), piece))
     least, width, want = (hashes & ~_AT) | np.arange(len(hashes), dtype=np.uint64), 1, length - piece + 1
@@ -49,7 +59,39 @@ def anchored_runs(data: np.ndarray, length: int, piece: int) -> tuple[np.ndarray
         least, width = np.minimum(least[:-step], least[step:]), width + step
     cuts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     sizes = np.diff(np.append(cuts, len(least)))
-    return cuts, sizes, hashes[(least[cuts] & _AT).astype(np.int64)].astype(np.int64), mixed(span_hashes(sums, cuts, sizes + length - 1) + sizes.astype(np.uint64)).astype(np.int64)
+    anchor = hashes[(least[cuts] & _AT).astype(np.int64)].astype(np.int64)
+    alone = np.zeros(len(cuts), bool)
+    if len(crowded):
+        alone = crowded[np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)] == anchor
+    if alone.any():
+        times = np.where(alone, sizes, 1)
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        cuts, sizes, anchor, alone = np.repeat(cuts, times) + within, np.repeat(np.where(alone, 1, sizes), times), np.repeat(anchor, times), np.repeat(alone, times)
+    whole = mixed(span_hashes(sums, cuts, sizes + length - 1) + sizes.astype(np.uint64)).astype(np.int64)
+    anchor[alone] = mixed((anchor[alone] + whole[alone]).astype(np.uint64)).astype(np.int64)
+    return cuts, sizes, anchor, whole
+
+
+def _glimpsed(batches: Iterator[pa.RecordBatch], length: int, piece: int, every: int) -> Iterator[pa.RecordBatch]:
+    """Anchors and hashes of the runs in some windows of the texts."""
+    for batch in batches:
+        found = []
+        for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text"), strict=True):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            windows = np.arange(0, len(data) - length + 1, WINDOW)
+            chosen = mixed(windows.astype(np.uint64) + np.uint64(key % 2**64)) % np.uint64(every) == 0
+            found += [anchored_runs(data[at : at + WINDOW + length - 1], length, piece)[2:] for at in windows[chosen].tolist()]
+        if found:
+            anchor, whole = map(np.concatenate, zip(*found, strict=True))
+            yield pa.record_batch({"part": pa.array(anchor), "whole": pa.array(whole)})
+
+
+def crowded_anchors(texts: DataFrame, length: int, piece: int) -> np.ndarray:
+    """Sorted anchors that lead to very many different runs. Which ones are found decides where strings meet, not what is found."""
+    every = EVERY
+    runs = texts.select("row_key", "text").mapInArrow(lambda b: _glimpsed(b, length, piece, every), "part long, whole long").distinct()
+    found = runs.groupBy("part").count().where(F.col("count") >= CROWD).select("part").collect()
+    return np.sort(np.array([r.part for r in found], np.int64))
 
 
 RUNS = "part long, covered boolean, row_key long, place long, start long, size int, whole long"
@@ -67,14 +109,14 @@ def settled(anchor: np.ndarray, key: np.ndarray, place: np.ndarray, start: np.nd
     return again
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, piece: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], length: int, piece: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for key, place, text in zip(*(batch.column(c).to_pylist() for c in ("row_key", "place", "text")), strict=True):
             data = np.frombuffer(text, np.uint8) if text else np.zeros(0, np.uint8)
             for at in range(0, max(1, len(data) - length + 1), SEGMENT - length + 1):
                 if len(own := data[at : at + SEGMENT]) >= length:
-                    start, size, anchor, whole = anchored_runs(own, length, piece)
+                    start, size, anchor, whole = anchored_runs(own, length, piece, crowded)
                     found.append((anchor, np.full(len(start), key), np.full(len(start), place), start + at, size, whole))
         if found:
             anchor, key, place, start, size, whole = map(np.concatenate, zip(*found, strict=True))
@@ -232,7 +274,8 @@ def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("place"),
                         F.encode(F.col(text_col), "UTF-8").alias("text")).where(F.octet_length("text") >= length)
-    runs = texts.mapInArrow(lambda b: _runs(b, length, piece), RUNS).repartition(width, "part")
+    crowded = crowded_anchors(texts, length, piece)
+    runs = texts.mapInArrow(lambda b: _runs(b, length, piece, crowded), RUNS).repartition(width, "part")
     out = fresh_dir(spark, "repeated-runs")
     runs.mapInArrow(_settled_or_open, RUNS.removesuffix(", whole long")).write.parquet(out)
     known = spark.read.parquet(out)

@@ -43,6 +43,24 @@ def test_cuts_exactly_what_starts_earlier(spark, monkeypatch):
         assert found == by_hand(rows, length)
 
 
+def test_a_phrase_found_everywhere_is_not_sorted_in_one_go(spark, monkeypatch):
+    """Invented texts: one short phrase in 300 texts, each time in other surroundings; a long passage in some of them."""
+    rnd = random.Random(8)
+    noise = lambda n: "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    phrase, passage = "a phrase that every one of these texts holds", noise(70)
+    rows = [(i, noise(150) + phrase + (passage if i % 3 == 0 else "") + noise(150)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    folders, fresh_dir = [], repeated_spans.fresh_dir
+    monkeypatch.setattr(repeated_spans, "fresh_dir", lambda *a: folders.append(fresh_dir(*a)) or folders[-1])
+    monkeypatch.setattr(repeated_spans, "EVERY", 1, raising=False)
+    monkeypatch.setattr(repeated_spans, "CROWD", 50, raising=False)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_spans.without_repeats(docs).collect()}
+    assert found == by_hand(rows, 100)
+    assert sum(n > 0 for _, n, _, _ in found.values()) == 99
+    together = spark.read.parquet(folders[0]).where("not covered").groupBy("part").count().collect()
+    assert max((r["count"] for r in together), default=0) < 50
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = "".join(f"{i} " for i in range(99))
     docs = spark.createDataFrame([(2, text), (2, text), (5, "x" + text), (None, "short")], "doc_id long, text string")
