@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from quaylake.llm.shingles import BASE, INVERSE, mixed, powers
 from quaylake.sources.tables import read_table
 
-#: Code points in a sampled span, and samples in a fingerprint.
-SPAN, SAMPLES = 24, 64
+#: Code points in a sampled span, and samples in a fingerprint. A span ends at every code point; the first ones are shorter,
+#: so that texts of a few code points share spans too.
+SPAN, SAMPLES = 8, 64
 _BOUNDS = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(58)
 
 
@@ -32,7 +33,7 @@ class Prefixes:
         terms = mixed(points + np.uint64(1)) * powers(BASE, self.n)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
 
-    def spans(self, starts: np.ndarray, length: int) -> np.ndarray:
+    def spans(self, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """Hashes of the spans of ``length`` that begin at ``starts``; equal spans have equal hashes."""
         return (self.sums[starts + length] - self.sums[starts]) * powers(INVERSE, self.n + 1)[starts]
 
@@ -52,7 +53,9 @@ class Prefixes:
         whole = mixed(self.sums[-1:] + np.uint64(self.n))
         if not self.n:
             return f"{int(whole[0]):016x}" + "0000" * SAMPLES
-        hashes = np.sort(mixed(self.spans(np.arange(max(1, self.n - SPAN + 1)), min(SPAN, self.n))))
+        ends = np.arange(1, self.n + 1)
+        lengths = np.minimum(ends, SPAN)
+        hashes = np.sort(mixed(self.spans(ends - lengths, lengths)))
         first = np.searchsorted(hashes, _BOUNDS)
         found = hashes[np.minimum(first, len(hashes) - 1)]
         filled = (first < len(hashes)) & (found >> np.uint64(58) == _BOUNDS >> np.uint64(58))

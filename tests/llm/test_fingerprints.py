@@ -17,6 +17,14 @@ def test_spans_and_extensions(a, b):
     assert 0 <= likeness(x.fingerprint(), y.fingerprint()) <= 1
 
 
+def test_short_texts_are_near_their_edited_texts():
+    """Invented texts of 4 to 60 code points, of which the last quarter changes."""
+    text, other = "Gate 7 closes at noon; vans wait by the north quay until two", "ZYXWVUTSRQPONMLK"
+    near = [likeness(Prefixes(text[:n]).fingerprint(), Prefixes(edited(text[:n], other)).fingerprint()) for n in range(4, len(text) + 1)]
+    assert min(near) > 0.4
+    assert likeness(Prefixes(text).fingerprint(), Prefixes(other * 3).fingerprint()) == 0
+
+
 def test_every_document_meets_the_next(spark):
     """Invented documents: odd ids, missing and empty texts, characters beyond two bytes, one very long text."""
     texts = [f"{i} " + " ".join(f"wörd{(i * j) % 997}😀" for j in range(i * 3)) for i in range(60)] + [None, "", "abc", "long " * 50000]
