@@ -18,14 +18,14 @@ def periods(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CHE_SESSION_CHANGES)
 
 
-def che_session_progress(spark: SparkSession, root: str) -> DataFrame:
+def login_progress(changes: DataFrame) -> DataFrame:
     """One row per login-period payload with the latest load, login and logout.
 
     Soft deletes are dropped before grouping; an open period publishes the
     1900-01-01 floor as its logout.
     """
     merged = merge_progress(
-        drop_soft_deletes(periods(spark, root)),
+        drop_soft_deletes(changes),
         PROGRESS_GROUP,
         {
             "audtdateadded": F.max("audtdateadded"),
@@ -36,6 +36,10 @@ def che_session_progress(spark: SparkSession, root: str) -> DataFrame:
     return merged.select("sourcesystem", "audtdateadded", "gkey", "che_operator", "che", "t_login", "t_logout")
 
 
+def che_session_progress(spark: SparkSession, root: str) -> DataFrame:
+    return login_progress(periods(spark, root))
+
+
 # The published login-period table: newest logout (floored) and newest login.
 CHE_SESSION_SPEC = CurationSpec(
     table="che_session", source=CHE_SESSION_CHANGES, key=("gkey",), versions=(floor("t_logout"), strict("t_login")),

@@ -85,10 +85,14 @@ def curate_unit_by_load(spark: SparkSession, root: str) -> DataFrame:
     return latest(units(spark, root), ["gkey"], [strict("audtdateadded")], UNIT_HISTORY_COLUMNS)
 
 
-def curate_unit_multi_version(spark: SparkSession, root: str) -> DataFrame:
+def multi_version(changes: DataFrame) -> DataFrame:
     """Three independent maxima: floored ``changed``, strict ``create_time``, floored ``time_denorm_calc``."""
     versions = [floor("changed"), strict("create_time"), floor("time_denorm_calc")]
-    return latest(units(spark, root), ["gkey"], versions, UNIT_COLUMNS, deletes="soft_after")
+    return latest(changes, ["gkey"], versions, UNIT_COLUMNS, deletes="soft_after")
+
+
+def curate_unit_multi_version(spark: SparkSession, root: str) -> DataFrame:
+    return multi_version(units(spark, root))
 
 
 def curate_active_units(spark: SparkSession, root: str) -> DataFrame:

@@ -163,69 +163,6 @@ def partitioned_table(
     return True
 
 
-def replace_partitions(
-    df: DataFrame,
-    table: str,
-    table_dir: str,
-    partition_column: str,
-    touched: Sequence,
-) -> None:
-    """Replace exactly the ``touched`` partitions of a catalog table with the rows of ``df``.
-
-    Partitions with rows are replaced by dynamic partition overwrite; touched
-    partitions left without rows (every key in them vanished) are emptied by
-    a static overwrite with no rows. Untouched partitions are not read or
-    written. ``df`` must hold rows of touched partitions only.
-    """
-    spark = df.sparkSession
-    fields = [f for f in df.schema.fields if f.name != partition_column]
-    ordered = df.select(*[f.name for f in fields], partition_column).hint("rebalance", partition_column)
-    partitioned_table(spark, table, table_dir, ordered.schema, partition_column)
-    shared = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = {r[0] for r in shared.select(partition_column).distinct().collect()}
-        with_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic",
-                  lambda: shared.write.mode("overwrite").insertInto(table))
-    finally:
-        shared.unpersist()
-    empty = [p for p in touched if p not in present]
-    if empty:
-        view = f"__empty_{uuid.uuid4().hex[:8]}"
-        spark.createDataFrame([], T.StructType(fields)).createOrReplaceTempView(view)
-        try:
-            for p in empty:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_column}` = {_sql_literal(p)}) "
-                    f"SELECT * FROM {view}"
-                )
-        finally:
-            spark.catalog.dropTempView(view)
-    spark.catalog.refreshTable(table)
-
-
-def _sql_literal(value) -> str:
-    if isinstance(value, (int, float)):
-        return str(value)
-    if isinstance(value, dt.datetime):
-        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE '{value.isoformat()}'"
-    return "'" + str(value).replace("'", "''") + "'"
-
-
-def with_conf(spark: SparkSession, key: str, value: str, action):
-    """Run ``action`` with a session setting temporarily changed."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        return action()
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def append_batch(df: DataFrame, log_dir: str, column: str, batch_id: str) -> list:
     """Append one micro-batch to a log partitioned by ``column`` then batch id.
 
@@ -249,10 +186,12 @@ def append_batch(df: DataFrame, log_dir: str, column: str, batch_id: str) -> lis
     return touched
 
 
-def read_partitions(spark: SparkSession, log_dir: str, column: str, values: Sequence) -> DataFrame:
-    """Rows of the given partitions only, listed by path (no scan of other partitions)."""
+def read_partitions(spark: SparkSession, log_dir: str, column: str, values: Sequence, schema: T.StructType) -> DataFrame:
+    """Rows (of ``schema``) of the given partitions only, listed by path; none for no partitions."""
+    if not values:
+        return spark.createDataFrame([], schema)
     paths = [f"{log_dir.rstrip('/')}/{column}={_path_value(v)}" for v in values]
-    return spark.read.option("basePath", log_dir).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", log_dir).parquet(*paths).select(*schema.fieldNames())
 
 
 def _path_value(value) -> str:

@@ -1,75 +1,105 @@
-"""Keep a curated table current while change records stream in.
+"""Keep curated tables current while change records stream in.
 
 A curated table cannot be maintained from its own previous output: a key
 that vanished or was soft-deleted still has maxima that decide later
 matches. So each micro-batch
 
-1. appends its rows to the change log, partitioned by a hash bucket of the
+1. appends its rows to the change logs, partitioned by a hash bucket of the
    key and then by batch id (a replayed batch overwrites its own folders);
 2. notes the buckets it touched;
 3. recomputes the curation rule for every key of those buckets from the
    whole change log, reading only those bucket folders;
-4. replaces exactly those buckets of the published table.
+4. releases exactly those buckets of all published tables together.
 
-After any batch the published table equals the rule applied to every record
-read so far, whatever the batch boundaries, order or restarts. Buckets bound
-the work of a batch: a batch touching few keys rewrites few buckets.
+After any batch the published tables equal the rules applied to every record
+read so far, whatever the batch boundaries, order or restarts, and a reader
+sees all of them before the batch or after it. Buckets bound the work of a
+batch: a batch touching few keys rewrites few buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaylake.sources import sinks
+from quaylake.sources.releases import Release, read_released
 from quaylake.streaming.ingest import stream_tag
 
 BUCKET = "bucket"
 
 
+@dataclass(frozen=True)
+class StreamedTable:
+    """A table curated from a folder in which change files land.
+
+    ``curate`` maps a change log to the published rows; its output must keep the ``key`` columns.
+    """
+
+    source_dir: str
+    schema: T.StructType
+    curate: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+
+
 def bucket_of(key: Sequence[str], buckets: int) -> Column:
     """Stable hash bucket of a key, equal across runs and Spark versions of one family."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def keep_curated_current(
+def keep_tables_current(
     spark: SparkSession,
-    source_dir: str,
-    schema: T.StructType,
-    curate: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
-    table: str,
+    tables: Mapping[str, StreamedTable],
     work_dir: str,
     *,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
+    derive: Callable[[Release], None] | None = None,
 ) -> None:
-    """Consume every change file not yet read and bring ``table`` up to date.
+    """Consume every change file not yet read and bring all ``tables`` up to date together.
 
-    ``curate`` maps a change log to the curated rows; its output must keep the
-    ``key`` columns. State lives under ``work_dir``: ``log`` (the change log by
-    bucket), ``table`` (the published table by bucket) and ``checkpoint``.
+    One stream reads all folders, so one checkpoint holds the progress of the whole set.
+    State lies under ``work_dir``: ``log`` (a change log by bucket for each table),
+    ``checkpoint``, and the release folder ``tables``. ``derive`` may add further tables to a
+    release before it takes effect; they are released in the same step. ``max_files_per_trigger``
+    counts for each folder.
     """
-    log_dir, table_dir, checkpoint = f"{work_dir}/log", f"{work_dir}/table", f"{work_dir}/checkpoint"
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(source_dir)
+    log_dir, checkpoint = f"{work_dir}/log", f"{work_dir}/checkpoint"
+
+    def landing(name: str, table: StreamedTable) -> DataFrame:
+        reader = spark.readStream.schema(table.schema).format("parquet")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.load(table.source_dir).select(F.lit(name).alias("table_name"), F.struct("*").alias(name))
+
+    streams = [landing(name, table) for name, table in tables.items()]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BUCKET, bucket_of(key, buckets))
-        touched = sinks.append_batch(rows, log_dir, BUCKET, f"{stream_tag(spark, checkpoint)}-{batch_id:08d}")
-        if not touched:
-            return
-        log = sinks.read_partitions(spark, log_dir, BUCKET, touched).drop("batch", BUCKET)
-        curated = curate(log).withColumn(BUCKET, bucket_of(key, buckets))
-        sinks.replace_partitions(curated, table, table_dir, BUCKET, touched)
+        tag = f"{stream_tag(spark, checkpoint)}-{batch_id:08d}"
+        release = Release(spark, f"{work_dir}/tables")
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, table in tables.items():
+                rows = batch.where(F.col("table_name") == name).select(f"{name}.*")
+                touched = sinks.append_batch(rows.withColumn(BUCKET, bucket_of(table.key, buckets)), f"{log_dir}/{name}", BUCKET, tag)
+                if touched or name not in release.tables:
+                    log = sinks.read_partitions(spark, f"{log_dir}/{name}", BUCKET, touched, table.schema)
+                    release.put(name, table.curate(log).withColumn(BUCKET, bucket_of(table.key, buckets)), BUCKET, touched)
+        finally:
+            batch.unpersist()
+        if derive is not None:
+            derive(release)
+        release.commit()
 
     query = (
-        stream.writeStream.foreachBatch(write_batch)
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -79,5 +109,6 @@ def keep_curated_current(
         raise query.exception()
 
 
-def read_curated(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table).drop(BUCKET)
+def read_curated(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """The last released state of a streamed table."""
+    return read_released(spark, f"{work_dir}/tables", table).drop(BUCKET)

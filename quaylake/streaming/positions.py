@@ -2,7 +2,7 @@
 
 Curated positions are a filter and a distinct per reading, so each New York
 local date can be recomputed on its own. Each micro-batch appends its landing
-rows to a log partitioned by local date, then recomputes and replaces only
+rows to a log partitioned by local date, then recomputes and releases only
 the dates it touched, reading only those date partitions of the log. A reading
 that arrives weeks late lands in its own date, which is rewritten.
 """
@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from quaylake.functions import parse_time_text, utc_to_local
 from quaylake.plans.telemetry import POSITION_COLUMNS, POSITIONS_FROM, curated_positions
 from quaylake.sources import sinks
+from quaylake.sources.releases import Release, read_released
 from quaylake.streaming.ingest import stream_tag
 
 DATE = "sourcesystemdate"
+POSITION = "position"
 # No published reading has a local date before this (the UTC cut-off shifted west).
 FIRST_LOCAL_DATE = (POSITIONS_FROM - dt.timedelta(days=1)).date()
 
@@ -30,14 +32,13 @@ def keep_positions_current(
     spark: SparkSession,
     landing_dir: str,
     schema: T.StructType,
-    table: str,
     work_dir: str,
     *,
     columns: Sequence[str] = POSITION_COLUMNS,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Consume new landing files and rewrite the local dates they touch."""
-    log_dir, table_dir, checkpoint = f"{work_dir}/log", f"{work_dir}/table", f"{work_dir}/checkpoint"
+    log_dir, checkpoint = f"{work_dir}/log", f"{work_dir}/checkpoint"
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -50,10 +51,11 @@ def keep_positions_current(
         # Rows without a parsable reading time, or local dates wholly before
         # the publication cut-off, never publish; their dates are not rewritten.
         touched = [day for day in touched if day >= FIRST_LOCAL_DATE]
-        if not touched:
-            return
-        log = sinks.read_partitions(spark, log_dir, DATE, touched).drop("batch", DATE)
-        sinks.replace_partitions(curated_positions(log, columns), table, table_dir, DATE, touched)
+        log = sinks.read_partitions(spark, log_dir, DATE, touched, schema)
+        release = Release(spark, f"{work_dir}/tables")
+        if touched or POSITION not in release.tables:
+            release.put(POSITION, curated_positions(log, columns), DATE, touched)
+            release.commit()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -66,5 +68,6 @@ def keep_positions_current(
         raise query.exception()
 
 
-def read_positions(spark: SparkSession, table: str, columns: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
-    return spark.table(table).select(*columns)
+def read_positions(spark: SparkSession, work_dir: str, columns: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
+    """The last released state of the position table."""
+    return read_released(spark, f"{work_dir}/tables", POSITION).select(*columns)

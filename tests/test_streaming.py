@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quaylake.plans import units
 from quaylake.plans.telemetry import POSITION_COLUMNS, curated_positions
 from quaylake.sources.landing import LANDING_COLUMNS
-from quaylake.streaming.curate import keep_curated_current, read_curated
+from quaylake.streaming.curate import StreamedTable, keep_tables_current, read_curated
 from quaylake.streaming.ingest import ingest_changes
 from quaylake.streaming.positions import keep_positions_current, read_positions
 
@@ -56,47 +56,45 @@ def _full(spark, files):
         spark.createDataFrame([r for f in files for r in f], UNIT_SCHEMA)).collect()}
 
 
+def unit_stream(landing, schema):
+    return {"unit": StreamedTable(landing, schema, units.changed_created, ["gkey"])}
+
+
 def test_curated_table_equals_full_recompute_after_every_stop(spark, scratch):
     landing, work = f"{scratch}/landing", f"{scratch}/work"
     schema = spark.createDataFrame([], UNIT_SCHEMA).schema
-    table = "unit_stream_test_stops"
     _write_files(spark, landing, FILES[:2], UNIT_SCHEMA)
-    keep_curated_current(spark, landing, schema, units.changed_created, ["gkey"], table, work,
-                         buckets=4, max_files_per_trigger=1)
+    keep_tables_current(spark, unit_stream(landing, schema), work, buckets=4, max_files_per_trigger=1)
 
     def published():
-        return {tuple(r) for r in read_curated(spark, table).select(*units.UNIT_COLUMNS).collect()}
+        return {tuple(r) for r in read_curated(spark, work, "unit").select(*units.UNIT_COLUMNS).collect()}
 
     assert published() == _full(spark, FILES[:2])
     # A restart with new files: keys 2 and 3 were published and must now disappear.
     _write_files(spark, landing, FILES[2:], UNIT_SCHEMA, start=2)
-    keep_curated_current(spark, landing, schema, units.changed_created, ["gkey"], table, work,
-                         buckets=4, max_files_per_trigger=3)
+    keep_tables_current(spark, unit_stream(landing, schema), work, buckets=4, max_files_per_trigger=3)
     assert published() == _full(spark, FILES)
     assert {r[1] for r in published()} == {1, 4, 5}
     # A run that finds nothing new changes nothing.
-    keep_curated_current(spark, landing, schema, units.changed_created, ["gkey"], table, work, buckets=4)
+    keep_tables_current(spark, unit_stream(landing, schema), work, buckets=4)
     assert published() == _full(spark, FILES)
 
 
 def test_replayed_batch_adds_nothing(spark, scratch):
     landing, work = f"{scratch}/landing", f"{scratch}/work"
     schema = spark.createDataFrame([], UNIT_SCHEMA).schema
-    table = "unit_stream_test_replay"
     _write_files(spark, landing, FILES, UNIT_SCHEMA)
-    keep_curated_current(spark, landing, schema, units.changed_created, ["gkey"], table, work,
-                         buckets=4, max_files_per_trigger=2)
+    keep_tables_current(spark, unit_stream(landing, schema), work, buckets=4, max_files_per_trigger=2)
     # Forget that the last batch committed, as if the job died after writing it.
     commits = sorted(int(f) for f in os.listdir(f"{work}/checkpoint/commits") if f.isdigit())
     last = commits[-1]
     for name in (f"{last}", f".{last}.crc"):
         if os.path.exists(f"{work}/checkpoint/commits/{name}"):
             os.remove(f"{work}/checkpoint/commits/{name}")
-    keep_curated_current(spark, landing, schema, units.changed_created, ["gkey"], table, work,
-                         buckets=4, max_files_per_trigger=2)
-    log_rows = spark.read.parquet(f"{work}/log").count()
+    keep_tables_current(spark, unit_stream(landing, schema), work, buckets=4, max_files_per_trigger=2)
+    log_rows = spark.read.parquet(f"{work}/log/unit").count()
     assert log_rows == sum(len(f) for f in FILES)
-    assert {tuple(r) for r in read_curated(spark, table).select(*units.UNIT_COLUMNS).collect()} == _full(spark, FILES)
+    assert {tuple(r) for r in read_curated(spark, work, "unit").select(*units.UNIT_COLUMNS).collect()} == _full(spark, FILES)
 
 
 def landing_row(path, op, rover, server="2018-06-01 00:00:00.000", chid="SC001", x=1):
@@ -142,14 +140,13 @@ def test_ingest_each_file_once_and_archive(spark, scratch):
 def test_positions_rewrite_touched_dates_only(spark, scratch):
     landing, work = f"{scratch}/landing", f"{scratch}/work"
     schema = spark.createDataFrame([], LANDING_SCHEMA).schema
-    table = "position_stream_test"
     _write_files(spark, landing, LANDING_FILES[:2], LANDING_SCHEMA)
-    keep_positions_current(spark, landing, schema, table, work, max_files_per_trigger=1)
+    keep_positions_current(spark, landing, schema, work, max_files_per_trigger=1)
     _write_files(spark, landing, LANDING_FILES[2:], LANDING_SCHEMA, start=2)
-    keep_positions_current(spark, landing, schema, table, work, max_files_per_trigger=1)
+    keep_positions_current(spark, landing, schema, work, max_files_per_trigger=1)
     everything = spark.createDataFrame([r for f in LANDING_FILES for r in f], LANDING_SCHEMA)
     want = {tuple(r) for r in curated_positions(everything).collect()}
-    got = {tuple(r) for r in read_positions(spark, table).collect()}
+    got = {tuple(r) for r in read_positions(spark, work).collect()}
     assert got == want
-    assert {r.localx for r in read_positions(spark, table).where("sourcesystemdate = DATE'2018-06-01'").collect()} == {1, 5}
-    assert [c for c in read_positions(spark, table).columns] == POSITION_COLUMNS
+    assert {r.localx for r in read_positions(spark, work).where("sourcesystemdate = DATE'2018-06-01'").collect()} == {1, 5}
+    assert [c for c in read_positions(spark, work).columns] == POSITION_COLUMNS
