@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.operators import last_seen, strict
+from quaylake.operators import strict
 from quaylake.plans.common import publish
 from quaylake.sources.sql import run_sql
 from quaylake.sources.tables import ECEVENT_CHANGES, ECUSER_CHANGES, read_table
-from quaylake.spec import CurationSpec
+from quaylake.spec import CurationSpec, HistorySpec
 
 # Published event columns; the event time is published as ``ectimestamp``.
 EVENT_COLUMNS = [
@@ -42,6 +42,17 @@ ECEVENT_SPEC = CurationSpec(
 )
 
 
+# Every distinct event payload with its latest event time, delete markers included.
+ECEVENT_HISTORY_SPEC = HistorySpec(
+    table="ecevent_history", source=ECEVENT_CHANGES, key=("gkey",), columns=("sourcesystem", "gkey", "ectimestamp", *EVENT_PAYLOAD[2:]),
+    maxima={"ectimestamp": "max(`timestamp`)"},
+)
+# Every distinct account variant with the time it was last loaded, deletes included.
+ECUSER_SPEC = HistorySpec(
+    table="ecuser", source=ECUSER_CHANGES, key=("gkey",), columns=(*USER_PAYLOAD, "audtdateadded"), maxima={"audtdateadded": "max(audtdateadded)"},
+)
+
+
 def latest_events(changes: DataFrame) -> DataFrame:
     """Each event at its newest event time; deletes ignored, so tombstones stay as rows."""
     return ECEVENT_SPEC.curate(changes)
@@ -53,8 +64,7 @@ def curate_ecevent_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def event_history(changes: DataFrame) -> DataFrame:
     """One row per distinct event payload with its latest event time."""
-    grouped = last_seen(changes, EVENT_PAYLOAD, "timestamp", alias="ectimestamp")
-    return grouped.select("sourcesystem", "gkey", "ectimestamp", *EVENT_PAYLOAD[2:])
+    return ECEVENT_HISTORY_SPEC.curate(changes)
 
 
 def curate_ecevent_history(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +73,7 @@ def curate_ecevent_history(spark: SparkSession, root: str) -> DataFrame:
 
 def account_variants(changes: DataFrame) -> DataFrame:
     """Every distinct account variant with the time it was last loaded; deletes included."""
-    return last_seen(changes, USER_PAYLOAD, "audtdateadded")
+    return ECUSER_SPEC.curate(changes)
 
 
 def curate_ecuser(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +83,7 @@ def curate_ecuser(spark: SparkSession, root: str) -> DataFrame:
 # Login ids with several names or accounts, in Spark SQL over the account change log.
 NAME_CONFLICTS_QUERY = """
 SELECT user_id, count(DISTINCT name) AS n_names, count(DISTINCT gkey) AS n_accounts
-FROM ecuser_changes
+FROM {ecuser_changes}
 WHERE user_id IS NOT NULL
 GROUP BY user_id
 HAVING count(DISTINCT name) > 1 OR count(DISTINCT gkey) > 1

@@ -3,37 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quaylake.functions import FLOOR_TS, ts_literal
-from quaylake.operators import drop_soft_deletes, floor, merge_progress, strict
+from quaylake.operators import floor, strict
 from quaylake.sources.tables import CHE_SESSION_CHANGES, read_table
-from quaylake.spec import CurationSpec
+from quaylake.spec import CurationSpec, HistorySpec
 
 PERIOD_COLUMNS = ["sourcesystem", "gkey", "che_operator", "che", "t_login", "t_logout"]
-PROGRESS_GROUP = ["sourcesystem", "gkey", "che_operator", "che"]
 
 
 def periods(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CHE_SESSION_CHANGES)
 
 
+# The progress of every login period: the latest load, login and logout of each payload.
+PROGRESS_SPEC = HistorySpec(
+    table="che_session_progress", source=CHE_SESSION_CHANGES, key=("gkey",),
+    columns=("sourcesystem", "audtdateadded", "gkey", "che_operator", "che", "t_login", "t_logout"), deletes="soft",
+    maxima={"audtdateadded": "max(audtdateadded)", "t_login": "max(t_login)",
+            "t_logout": "coalesce(max(t_logout), timestamp_ntz'1900-01-01')"},
+)
+
+
 def login_progress(changes: DataFrame) -> DataFrame:
     """One row per login-period payload with the latest load, login and logout.
 
     Soft deletes are dropped before grouping; an open period publishes the
     1900-01-01 floor as its logout.
     """
-    merged = merge_progress(
-        drop_soft_deletes(changes),
-        PROGRESS_GROUP,
-        {
-            "audtdateadded": F.max("audtdateadded"),
-            "t_login": F.max("t_login"),
-            "t_logout": F.coalesce(F.max("t_logout"), ts_literal(FLOOR_TS)),
-        },
-    )
-    return merged.select("sourcesystem", "audtdateadded", "gkey", "che_operator", "che", "t_login", "t_logout")
+    return PROGRESS_SPEC.curate(changes)
 
 
 def che_session_progress(spark: SparkSession, root: str) -> DataFrame:

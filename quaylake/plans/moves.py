@@ -12,7 +12,7 @@ from quaylake.operators import fill, floor, latest, strict
 from quaylake.operators.sequence import next_strictly_later
 from quaylake.plans.common import publish
 from quaylake.sources.tables import MOVE_EVENT_CHANGES, read_table
-from quaylake.spec import CurationSpec
+from quaylake.spec import CurationSpec, HistorySpec
 
 # Published move columns; ``processed`` is published with its floor (0) applied.
 MOVE_COLUMNS = [
@@ -48,6 +48,10 @@ MOVE_SPEC = CurationSpec(
 )
 
 
+# Every distinct move version, deleted ones included.
+MOVE_HISTORY_SPEC = HistorySpec(table="move_event_history", source=MOVE_EVENT_CHANGES, key=("mve_gkey",), columns=MOVE_HISTORY_COLUMNS)
+
+
 def curated_moves(changes: DataFrame, columns=MOVE_COLUMNS, method: str = "aggregate") -> DataFrame:
     """Per move, the rows at the floored maxima of put time and processed, soft deletes after."""
     expressions = {c: e for c, e in MOVE_SPEC.expressions.items() if c in columns}
@@ -69,7 +73,7 @@ def curate_move_event_strict(spark: SparkSession, root: str) -> DataFrame:
 
 def move_event_history(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct move version, deleted ones included, without load metadata."""
-    return moves(spark, root).select(*MOVE_HISTORY_COLUMNS).distinct()
+    return MOVE_HISTORY_SPEC.curate(moves(spark, root))
 
 
 def move_event_by_links(spark: SparkSession, root: str) -> DataFrame:

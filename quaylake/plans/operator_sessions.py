@@ -169,7 +169,11 @@ def with_next_logon(pairs: DataFrame) -> DataFrame:
 
 def filled_of(pairs: DataFrame) -> DataFrame:
     """Sessions with open ends closed (not yet repaired): ``che_name, name, logon, logoff, dt, next_logon``."""
-    nxt = with_next_logon(pairs)
+    return closed_of(with_next_logon(pairs))
+
+
+def closed_of(nxt: DataFrame) -> DataFrame:
+    """Close the open ends of pairs that know the machine's ``next_logon``."""
     closed = F.coalesce(
         F.col("logofftime"),
         F.when(F.col("next_logon").isNull(), midnight_after("dt")).otherwise(minus_seconds("next_logon", 1)),
@@ -206,7 +210,10 @@ def repair_of(pairs: DataFrame) -> DataFrame:
 
 def sessions_of(pairs: DataFrame) -> DataFrame:
     """Final sessions: paired, open ends closed, inversions repaired."""
-    filled = filled_of(pairs)
+    return repaired_of(filled_of(pairs))
+
+
+def repaired_of(filled: DataFrame) -> DataFrame:
     logoff = F.when(F.col("logoff") < F.col("logon"), midnight_after("logon")).otherwise(F.col("logoff"))
     return filled.select("che_name", "name", "logon", logoff.alias("logoff"))
 
@@ -240,8 +247,13 @@ def rebuilt_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def operator_sessions(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Rebuild all operator sessions and append them to a session table as one run; returns the run."""
-    return append_run(rebuilt_sessions(spark, root), table_dir or fresh_dir(spark, "sessions"))
+    """Rebuild all operator sessions and add them to the session table as one run; returns the run.
+
+    The table is a folder of the published tables. A rebuild starts from the first high-water
+    mark each time, so it replaces what an earlier rebuild added.
+    """
+    table_dir = table_dir or published_dir(spark, "operator_sessions")
+    return append_run(rebuilt_sessions(spark, root), table_dir, run=f"since-{FIRST_HIGH_WATER:%Y%m%d}")
 
 
 # --- reports over sessions -------------------------------------------------
@@ -395,10 +407,10 @@ def high_water(spark: SparkSession, table_dir: str, default: dt.datetime = FIRST
 
 
 def append_run(sessions: DataFrame, table_dir: str, run: str | None = None) -> DataFrame:
-    """Append sessions to a session table as one run; returns its rows, also where there are none."""
+    """Append sessions to a session table as one run; returns its rows, also where there are none. A run of the same name is replaced."""
     run = run or f"{run_clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows = sessions.withColumn("run", F.lit(run))
-    rows.write.mode("append").partitionBy("run").parquet(table_dir)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(table_dir)
     table = sessions.sparkSession.read.schema(rows.schema).parquet(table_dir)
     return table.where(F.col("run") == run).select(*SESSION_COLUMNS)
 

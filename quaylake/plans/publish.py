@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from quaylake.functions.conform import conform, schema_of
 from quaylake.plans import catalog
-from quaylake.plans import equipment_events as ev
 from quaylake.plans import maintenance
-from quaylake.plans import rover_details as rd
 from quaylake.plans import telemetry as tm
 from quaylake.plans.common import published_dir
 from quaylake.plans.schemas import PUBLISHED
@@ -46,16 +44,14 @@ def _publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], out: str)
     return written
 
 
-# Tables of the terminal group curated by their specs; accounts keep every variant instead.
-TERMINAL_SPECS = ("unit", "move_event", "che_session", "ecevent")
-TELEMETRY_SPECS = ("roverdetails", "vehicledetails")
+# Tables of the groups, each curated by its spec.
+TERMINAL_SPECS = ("unit", "move_event", "che_session", "ecevent", "ecuser")
+TELEMETRY_SPECS = ("roverdetails", "vehicledetails", "vehicletype_history")
 
 
 def terminal_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The curated terminal tables, by published name."""
-    tables = {name: catalog.curated(spark, root, name) for name in TERMINAL_SPECS}
-    tables["ecuser"] = ev.account_variants(ev.users(spark, root))
-    return tables
+    return {name: catalog.curated(spark, root, name) for name in TERMINAL_SPECS}
 
 
 def publish_terminal_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -64,11 +60,13 @@ def publish_terminal_tables(spark: SparkSession, root: str, out: str | None = No
 
 
 def publish_telemetry_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    base = out or fresh_dir(spark, "telemetry")
+    """Publish vehicle details as new versions and positions by local date.
+
+    The position table keeps its folder between runs and only dates present in a run are replaced, so earlier dates stay.
+    """
     tables = {name: catalog.curated(spark, root, name) for name in TELEMETRY_SPECS}
-    tables["vehicletype_history"] = rd.type_history(rd.details(spark, root))
-    written = _publish_all(spark, tables, base)
-    written["position"] = tm.publish_positions(tm.landed(spark, root), published_dir(spark, "position", base), "position")
+    written = _publish_all(spark, tables, out or fresh_dir(spark, "telemetry"))
+    written["position"] = tm.curate_position(spark, root, out)
     return _summary(spark, written)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quaylake.functions import TERMINAL_ZONE
-from quaylake.operators import drop_hard_deletes, fill, last_seen, newest_batch, strict
+from quaylake.operators import fill, strict
 from quaylake.sources.tables import ROVER_DETAILS_CHANGES, read_table
-from quaylake.spec import CurationSpec
+from quaylake.spec import CurationSpec, HistorySpec
 
 ROVER_COLUMNS = [
     "sourcesystem", "mjid", "chid", "status", "softwareversion", "lastdetailtimestamp",
@@ -42,6 +42,15 @@ VEHICLE_SPEC = CurationSpec(
 )
 
 
+# Only the newest load of the whole table, minus delete records.
+BATCH_SPEC = HistorySpec(table="roverdetails_batch", source=ROVER_DETAILS_CHANGES, key=("mjid",), columns=BATCH_COLUMNS, newest_load=True)
+# Every distinct vehicle, type and status with the last time it was loaded.
+TYPE_SPEC = HistorySpec(
+    table="vehicletype_history", source=ROVER_DETAILS_CHANGES, key=("chid",), columns=(*TYPE_PAYLOAD, "audtdateadded"),
+    maxima={"audtdateadded": "max(audtdateadded)"}, deletes="hard",
+)
+
+
 def rover_details(changes: DataFrame) -> DataFrame:
     """Each rover unit's latest detail; deletes count only against the maximum.
 
@@ -65,12 +74,12 @@ def curate_vehicle_details(spark: SparkSession, root: str) -> DataFrame:
 
 def rover_details_latest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Only the newest load of the whole table, minus delete records."""
-    return newest_batch(details(spark, root), "audtdateadded", BATCH_COLUMNS)
+    return BATCH_SPEC.curate(details(spark, root))
 
 
 def type_history(changes: DataFrame) -> DataFrame:
     """Every distinct vehicle, type and status with the last time it was loaded."""
-    return last_seen(drop_hard_deletes(changes), TYPE_PAYLOAD, "audtdateadded")
+    return TYPE_SPEC.curate(changes)
 
 
 def vehicle_type_history(spark: SparkSession, root: str) -> DataFrame:

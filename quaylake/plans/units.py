@@ -19,7 +19,7 @@ from quaylake.functions import narrow_to_long, ts_literal
 from quaylake.operators import fill, floor, floor_inside, latest, matching_rows, strict
 from quaylake.plans.common import publish
 from quaylake.sources.tables import UNIT_CHANGES, read_table
-from quaylake.spec import CurationSpec
+from quaylake.spec import CurationSpec, HistorySpec
 
 # Published unit columns.
 UNIT_COLUMNS = [
@@ -65,6 +65,10 @@ UNIT_SPEC = CurationSpec(
 )
 
 
+# Every distinct unit version, deleted ones included.
+UNIT_HISTORY_SPEC = HistorySpec(table="unit_history", source=UNIT_CHANGES, key=("gkey",), columns=UNIT_HISTORY_COLUMNS)
+
+
 def changed_created(changes: DataFrame, columns=UNIT_COLUMNS, key=("gkey",), method: str = "aggregate") -> DataFrame:
     """Live unit state: floored ``changed`` and strict ``created`` maxima, soft deletes after."""
     return replace(UNIT_SPEC, columns=tuple(columns), key=tuple(key)).curate(changes, method)
@@ -116,7 +120,7 @@ def curate_unit_by_site(spark: SparkSession, root: str) -> DataFrame:
 
 def curate_unit_history(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct unit version, deleted ones included, without load metadata."""
-    return units(spark, root).select(*UNIT_HISTORY_COLUMNS).distinct()
+    return UNIT_HISTORY_SPEC.curate(units(spark, root))
 
 
 def snapshot_as_of(changes: DataFrame, as_of: dt.datetime, columns=AS_OF_COLUMNS) -> DataFrame:

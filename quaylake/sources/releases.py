@@ -61,7 +61,7 @@ class Release:
         paths = [f"{self.base}/{table}/{RELEASE}={r}/{part}={p}" for p in sorted(wanted) for r in folders[p]]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.base}/{table}").parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", f"{self.base}/{table}").parquet(*paths).select(*schema.fieldNames())
 
     def commit(self) -> None:
         """Switch readers to the new state of all tables."""

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(spark: SparkSession, views: Mapping[str, DataFrame], text: str) -> DataFrame:
-    """Register ``views`` as temporary views under their names and run ``text`` over them.
+    """Run ``text``, in which ``{name}`` stands for the frame of that name in ``views``.
 
-    The views belong to the session; the query is planned by Catalyst like any
+    Nothing stays registered in the session. The query is planned by Catalyst like any
     DataFrame, so filters and projections still reach the underlying scans.
     """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    return spark.sql(text, **views)

@@ -2,7 +2,8 @@
 
 A spec names the change log a table comes from, its key, its version columns
 with their NULL policies, its delete setting and its published columns. Adding
-a table is adding a spec; the curation itself is always ``operators.latest``.
+a table is adding a spec: ``CurationSpec`` for tables that publish each key's newest
+version, ``HistorySpec`` for those that keep variants of their records.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaylake.operators.history import distinct_history, drop_hard_deletes, drop_soft_deletes, merge_progress, newest_batch
 from quaylake.operators.latest import DELETES, Version, latest
 
 
@@ -57,3 +59,36 @@ class CurationSpec:
             where=F.expr(self.where) if self.where else None,
             method=method,
         )
+
+
+@dataclass(frozen=True)
+class HistorySpec:
+    """How a table that keeps variants of its records is reduced from its change log.
+
+    Rows are grouped by the published columns; those named in ``maxima`` are aggregates of the
+    group instead (Spark SQL, such as ``max(audtdateadded)``). ``deletes`` says which rows go
+    first: none (``ignored``), ``soft`` or ``hard`` deletes. With ``newest_load``, only rows of
+    the newest load of the whole table count, and its hard deletes go.
+    """
+
+    table: str
+    source: str
+    key: Sequence[str]
+    columns: Sequence[str]
+    maxima: Mapping[str, str] = field(default_factory=dict)
+    deletes: str = "ignored"
+    newest_load: bool = False
+
+    def __post_init__(self) -> None:
+        if self.deletes not in ("ignored", "soft", "hard") or (self.newest_load and (self.maxima or self.deletes != "ignored")):
+            raise ValueError(f"{self.table}: these settings do not go together")
+
+    def curate(self, changes: DataFrame) -> DataFrame:
+        """The published rows of this table from its change log."""
+        if self.newest_load:
+            return newest_batch(changes, "audtdateadded", self.columns)
+        rows = {"ignored": lambda r: r, "soft": drop_soft_deletes, "hard": drop_hard_deletes}[self.deletes](changes)
+        payload = [c for c in self.columns if c not in self.maxima]
+        if not self.maxima:
+            return distinct_history(rows, payload)
+        return merge_progress(rows, payload, {c: F.expr(e) for c, e in self.maxima.items()}).select(*self.columns)
