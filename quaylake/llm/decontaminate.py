@@ -21,8 +21,8 @@ from quaylake.workspace import materialize
 
 #: First bit and width of the blocks of a 64-bit SimHash.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: Bits in which a block of the index may differ, and the radius within which that misses nothing: one block of five has at most 2 of 14 differing bits.
-FLIPS, RADIUS = 2, 14
+#: Bits flipped in a block of an item and of a window, and the radius within which that misses nothing: one block of five has at most 3 of 19 differing bits.
+ITEM_FLIPS, WINDOW_FLIPS, RADIUS = 2, 1, 19
 #: Rows of the benchmark's indexes that are broadcast at once (a few dozen bytes each).
 BROADCAST_ROWS = 500_000
 
@@ -59,16 +59,10 @@ def with_simhash(rows: DataFrame) -> DataFrame:
             if(2 * size(filter(hashes, h -> getbit(h, b) = 1)) > size(hashes), bits | shiftleft(1L, b), bits))), 0)"""))
 
 
-def block_values(sim: str) -> Column:
-    """The value of every block of a SimHash column."""
-    return F.expr("array(" + ", ".join(
-        f"struct({i} as block, shiftrightunsigned({sim}, {at}) & {(1 << width) - 1}L as value)" for i, (at, width) in enumerate(BLOCKS)) + ")")
-
-
-def near_values(sim: str) -> Column:
-    """Every value of every block within ``FLIPS`` bits."""
+def near_values(sim: str, flips: int) -> Column:
+    """Every value of every block of a SimHash column within ``flips`` bits."""
     def near(width: int) -> str:
-        return ", ".join(f"{sum(1 << b for b in bits)}L" for n in range(FLIPS + 1) for bits in combinations(range(width), n))
+        return ", ".join(f"{sum(1 << b for b in bits)}L" for n in range(flips + 1) for bits in combinations(range(width), n))
 
     return F.expr("flatten(array(" + ", ".join(
         f"transform(array({near(width)}), m -> struct({i} as block, (shiftrightunsigned({sim}, {at}) & {(1 << width) - 1}L) ^ m as value))"
@@ -94,10 +88,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found where a run of as many words as
     it has shares with it at least ``least`` of the word shingles either has, repeats counted;
-    the most similar place is returned. Case, punctuation and white space do not matter. Items
-    and documents of fewer words than a shingle match nothing.
+    the most similar place is returned. Case, punctuation and white space do not matter. An item
+    of fewer words than a shingle is one shingle and is found where its words stand in a row;
+    items without words match nothing.
     """
-    items = with_simhash(benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= words))
+    worded = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
+    items = with_simhash(worded.where(F.size("words") >= words))
     items = items.withColumn("grams", shingle_hashes(F.col("words"), words))
     items = materialize(items.withColumn("item_marks", counted(F.col("grams"))))
     # A similar passage has at least so many of the item's shingles that it cannot lack all of these.
@@ -108,19 +104,30 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
     texts = texts.withColumn("grams", shingle_hashes(F.col("all_words"), words))
     # Exploding a plain column lets the join look up each shingle while the word list stays in place: only a match copies words, and no text is shuffled.
     places = texts.select("doc_id", "row_key", "all_words", F.posexplode_outer("grams").alias("pos", "gram"))
-    first = F.greatest(F.lit(0), F.col("pos") - F.col("at"))
-    found = [places.join(block, "gram").select("doc_id", "row_key", first.alias("first_word"), "n_words",
-                                               F.slice("all_words", first + 1, F.col("n_words")).alias("words")) for block in broadcast_blocks(index)]
+    # Inserted and dropped words move a passage against the shingle. A move by d words costs d + words - 1 shingles, so only few are possible.
+    moves = F.greatest(F.lit(0), F.floor((F.col("n_words") - words + 1) * F.lit((1 - least) / (1 + least) + 1e-9)) - (words - 1)).cast("int")
+    found = [places.join(block, "gram").withColumn("move", F.explode(F.sequence(-moves, moves))) for block in broadcast_blocks(index)]
+    first = F.greatest(F.lit(0), F.col("pos") - F.col("at") + F.col("move"))
+    found = [rows.select("doc_id", "row_key", first.alias("first_word"), "n_words", F.slice("all_words", first + 1, F.col("n_words")).alias("words"))
+             for rows in found]
     windows = materialize(reduce(DataFrame.union, found).distinct())
     windows = windows.withColumn("content", F.xxhash64("words"))
     contents = with_simhash(windows.select("content", "words").distinct())
     contents = materialize(contents.withColumn("marks", counted(shingle_hashes(F.col("words"), words))))
-    blocks = small(items.select("item_id", F.col("simhash").alias("item_simhash"), "item_marks", F.inline(near_values("simhash"))))
-    near = (contents.select("content", "simhash", "marks", F.inline(block_values("simhash")))
+    blocks = small(items.select("item_id", F.col("simhash").alias("item_simhash"), "item_marks", F.inline(near_values("simhash", ITEM_FLIPS))))
+    near = (contents.select("content", "simhash", "marks", F.inline(near_values("simhash", WINDOW_FLIPS)))
             .join(blocks, ["block", "value"]).where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash"))) <= RADIUS))
     both = F.size(F.array_intersect("marks", "item_marks"))
     alike = near.select("content", "item_id", (both / (F.size("marks") + F.size("item_marks") - both)).alias("similarity"))
     found = windows.drop("words").join(alike.where(F.col("similarity") >= least).distinct(), "content")
+    found = found.select("doc_id", "row_key", "first_word", "n_words", "item_id", "similarity")
+    short = materialize(worded.where((F.size("words") > 0) & (F.size("words") < words)))
+    for n in sorted(r[0] for r in short.select(F.size("words")).distinct().collect()):
+        wanted = short.where(F.size("words") == n).select("item_id", F.get(shingle_hashes(F.col("words"), n), F.lit(0)).alias("gram"))
+        said = texts.select("doc_id", "row_key", F.posexplode(shingle_hashes(F.col("all_words"), n)).alias("first_word", "gram"))
+        found = reduce(DataFrame.union, [found, *[
+            said.join(block, "gram").select("doc_id", "row_key", "first_word", F.lit(n).alias("n_words"), "item_id", F.lit(1.0).alias("similarity"))
+            for block in broadcast_blocks(wanted)]])
     return found.groupBy("doc_id", "row_key", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best")).select(
         "doc_id", "row_key", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"), "best.n_words")
@@ -128,8 +135,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **how: float) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found."""
-    leaks = benchmark_leaks(docs, benchmark, id_col=id_col, text_col=text_col, **how).select(F.col("row_key").alias("leaking")).distinct()
-    return docs.join(leaks, row_key(docs[id_col], docs[text_col]) == F.col("leaking"), "left_anti")
+    leaks = benchmark_leaks(docs, benchmark, id_col=id_col, text_col=text_col, **how).select("row_key").distinct()
+    packed = docs.select(F.struct("*").alias("row"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"))
+    return packed.join(leaks, "row_key", "left_anti").select("row.*")
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

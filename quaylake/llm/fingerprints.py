@@ -1,6 +1,6 @@
 """Fingerprint documents and their edited texts with prefix polynomial hashes.
 
-An array of prefix hashes, modulo 2**64, gives the hash of any span in one step. A
+An array of prefix hashes, modulo the prime 2**61 - 1, gives the hash of any span in one step. A
 fingerprint samples the spans of a text, so that two fingerprints tell how much two texts
 share; the longest common extension of two texts is found by binary search in their arrays.
 """
@@ -15,13 +15,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.llm.shingles import BASE, INVERSE, mixed, powers
+from quaylake.llm.shingles import mixed
 from quaylake.sources.tables import read_table
 
 #: Code points in a sampled span, and samples in a fingerprint. A span ends at every code point; the first ones are shorter,
 #: so that texts of a few code points share spans too.
 SPAN, SAMPLES = 8, 64
-_BOUNDS = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(58)
+
+
+PRIME = np.uint64((1 << 61) - 1)
+BASE = 0x14B7A1D2C93E5F68
+INVERSE = pow(BASE, -1, int(PRIME))
+_powers = {b: np.ones(1, np.uint64) for b in (BASE, INVERSE)}
+
+
+def folded(x: np.ndarray) -> np.ndarray:
+    """Any 64-bit number modulo the prime."""
+    x = (x & PRIME) + (x >> np.uint64(61))
+    return np.where(x >= PRIME, x - PRIME, x)
+
+
+def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime, from halves of 30 and 31 bits."""
+    low, half = np.uint64((1 << 31) - 1), np.uint64(31)
+    a1, a0, b1, b0 = a >> half, a & low, b >> half, b & low
+    middle = a0 * b1 + a1 * b0
+    return folded(a1 * b1 * np.uint64(2) + (middle >> np.uint64(30)) + ((middle & (low >> np.uint64(1))) << half) + a0 * b0)
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers modulo the prime, grown by doubling and kept."""
+    while len(known := _powers[base]) < n:
+        _powers[base] = np.concatenate([known, times(known, np.uint64(pow(base, len(known), int(PRIME))))])
+    return known[:n]
 
 
 class Prefixes:
@@ -30,12 +56,13 @@ class Prefixes:
     def __init__(self, text: str) -> None:
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         self.n = len(points)
-        terms = mixed(points + np.uint64(1)) * powers(BASE, self.n)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+        terms = times(folded(mixed(points + np.uint64(1))), powers(BASE, self.n))
+        high, low = (np.cumsum(part, dtype=np.uint64) for part in (terms >> np.uint64(31), terms & np.uint64((1 << 31) - 1)))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), folded(times(folded(high), np.uint64(1 << 31)) + low)])
 
     def spans(self, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """Hashes of the spans of ``length`` that begin at ``starts``; equal spans have equal hashes."""
-        return (self.sums[starts + length] - self.sums[starts]) * powers(INVERSE, self.n + 1)[starts]
+        return times(folded(self.sums[starts + length] + (PRIME - self.sums[starts])), powers(INVERSE, self.n + 1)[starts])
 
     def extension(self, other: Prefixes, at: int = 0, other_at: int = 0) -> int:
         """How many code points agree from ``at`` here and ``other_at`` there."""
@@ -49,16 +76,22 @@ class Prefixes:
         return low
 
     def fingerprint(self) -> str:
-        """The text's hash, then the smallest span hash of each of 64 ranges; 16 bits a sample, 0 for an empty range."""
+        """The text's hash, then the smallest span hash of each of 64 ranges; 16 bits a sample, 0 for an empty range.
+
+        A span that a text repeats counts as often as it occurs.
+        """
         whole = mixed(self.sums[-1:] + np.uint64(self.n))
         if not self.n:
             return f"{int(whole[0]):016x}" + "0000" * SAMPLES
         ends = np.arange(1, self.n + 1)
         lengths = np.minimum(ends, SPAN)
-        hashes = np.sort(mixed(self.spans(ends - lengths, lengths)))
-        first = np.searchsorted(hashes, _BOUNDS)
-        found = hashes[np.minimum(first, len(hashes) - 1)]
-        filled = (first < len(hashes)) & (found >> np.uint64(58) == _BOUNDS >> np.uint64(58))
+        hashes = np.sort(self.spans(ends - lengths, lengths))
+        place = np.arange(self.n)
+        earlier = place - np.maximum.accumulate(np.where(np.concatenate([[True], hashes[1:] != hashes[:-1]]), place, 0))
+        hashes = mixed(hashes + (earlier.astype(np.uint64) << np.uint64(32)) * np.uint64(BASE | 1))
+        found = np.full(SAMPLES, np.iinfo(np.uint64).max)
+        np.minimum.at(found, (hashes >> np.uint64(58)).astype(np.int64), hashes)
+        filled = found < np.iinfo(np.uint64).max
         samples = np.where(filled, mixed(found) % np.uint64(65535) + np.uint64(1), np.uint64(0)).astype(">u2")
         return f"{int(whole[0]):016x}" + samples.tobytes().hex()
 

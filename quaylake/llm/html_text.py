@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -28,6 +29,8 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|tit
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements that hold one text each; the blocks of one container share the elements above these.
+LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "table", "tbody", "tr", "td", "th", "figure", "figcaption"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 PATHS, WORDS = 96, 32
 FEATURES = PATHS + WORDS + 3
@@ -39,6 +42,14 @@ class Block:
     text: str
     linked: int = 0
 
+    @property
+    def container(self) -> tuple[str, ...]:
+        """The elements that the block shares with its neighbours."""
+        end = len(self.path)
+        while end and self.path[end - 1].split()[0] in LEAVES:
+            end -= 1
+        return self.path[:end]
+
 
 def blocks(page: str) -> list[Block]:
     """The texts between block tags in page order, with the tags, classes and ids above them; references decoded, white space single."""
@@ -247,8 +258,17 @@ def trained_labeller(words: Sequence[str], *, pages: int = 700, seed: int = 5) -
     return model
 
 
+def article_of(page: Sequence[Block], scores: np.ndarray) -> str:
+    """The text of the containers whose blocks are on the whole likelier in than out, so that a short paragraph stays with its neighbours."""
+    votes: dict[tuple[str, ...], float] = defaultdict(float)
+    sure = np.clip(scores, 1e-4, 1 - 1e-4)
+    for block, vote in zip(page, np.log(sure / (1 - sure)).tolist(), strict=True):
+        votes[block.container] += vote
+    return " ".join(block.text for block in page if votes[block.container] >= 0)
+
+
 def main_texts(model: Labeller, pages: Sequence[str | None], most: int = 20_000) -> Iterator[str]:
-    """The article of each page: the blocks that are likelier in than out. ``most`` bounds the padded blocks scored at once."""
+    """The article of each page. ``most`` bounds the padded blocks scored at once."""
     parsed = [blocks(p or "") for p in pages]
     order = sorted(range(len(parsed)), key=lambda i: len(parsed[i]))
     out = [""] * len(parsed)
@@ -258,20 +278,33 @@ def main_texts(model: Labeller, pages: Sequence[str | None], most: int = 20_000)
         if longest:
             scores = model.score(*padded([features(parsed[i]) for i in some]))
             for b, i in enumerate(some):
-                out[i] = " ".join(block.text for block, s in zip(parsed[i], scores[:, b], strict=False) if s >= 0.5)
+                out[i] = article_of(parsed[i], scores[: len(parsed[i]), b])
     return iter(out)
 
 
-def extract_text(pages: DataFrame, *, html_col: str = "html", sample: int = 200) -> DataFrame:
+def common_words(pages: DataFrame, html_col: str, sample: int, most: int) -> list[str]:
+    """The ``most`` frequent words of the texts of ``sample`` pages chosen by hash, each as often as one in a thousand; only they reach the driver."""
+    named = pages.select(F.xxhash64(html_col).alias("hash"), F.col(html_col).alias("page")).where("page is not null")
+    chosen = [r[0] for r in named.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+
+    @F.pandas_udf("array<string>")
+    def spoken(column: pd.Series) -> pd.Series:
+        return column.map(lambda page: [w for block in blocks(page) for w in block.text.split()])
+
+    words = named.where(F.col("hash").isin(chosen)).select(F.explode(spoken("page")).alias("word")).groupBy("word").count()
+    top = words.orderBy(F.desc("count"), "word").limit(most).collect()
+    total = sum(r["count"] for r in top)
+    return [r.word for r in top for _ in range(-(-1000 * r["count"] // total))] or ["word"]
+
+
+def extract_text(pages: DataFrame, *, html_col: str = "html", sample: int = 200, vocabulary: int = 5000) -> DataFrame:
     """Add ``text``, the page's article, and ``n_chars`` to every row; columns of these names are replaced.
 
-    The labeller learns from practice pages that use the words of up to ``sample`` pages,
-    chosen by hash. A missing or empty page has an empty text.
+    The labeller learns from practice pages that use the ``vocabulary`` most frequent words of
+    ``sample`` pages, chosen by hash; their texts stay on the executors. A missing or empty page has an empty text.
     """
     spark = pages.sparkSession
-    chosen = pages.select(F.col(html_col).alias("page")).where("page is not null").orderBy(F.xxhash64("page")).limit(sample).collect()
-    words = [w for r in chosen for block in blocks(r.page) for w in block.text.split()[:100]] or ["word"]
-    model = spark.sparkContext.broadcast(trained_labeller(sorted(words)))
+    model = spark.sparkContext.broadcast(trained_labeller(common_words(pages, html_col, sample, vocabulary)))
 
     @F.pandas_udf("string")
     def article(column: pd.Series) -> pd.Series:

@@ -9,6 +9,7 @@ more. Seeded hashes then name those documents.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from quaylake.workspace import materialize
 
 #: Hash slots that split the documents of one source and length, so that choosing among them is never one task's work.
 SLOTS = 1024
+#: Words of a source that a subset sum may have to fill; its table takes so many bits for each length.
+MOST_RESERVE = 1 << 20
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
@@ -48,19 +51,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most:
 def fit_budget(budget: int, lengths: Sequence[int], counts: Sequence[int]) -> list[int]:
     """How many documents of each length to take so that their words come closest to ``budget`` from below.
 
-    Every length first gives the same share of its documents, which keeps the mix of lengths;
-    the longest that still fit follow. A subset sum over the shortest lengths left closes the gap.
+    Most of the budget goes to the same share of every length, which keeps the mix of lengths; a
+    subset sum over the other documents fills the reserve. If words are missing, it is solved
+    again with a larger reserve, until the sum cannot be better: what is missing is less than
+    the greatest common divisor of the lengths, or the reserve is the whole budget. Reserves end
+    at ``MOST_RESERVE`` words.
     """
     total = sum(n * c for n, c in zip(lengths, counts, strict=True))
     if budget >= total:
         return list(counts)
-    taken = [c * budget // total for c in counts]
+    used = [n for n, c in zip(lengths, counts, strict=True) if n > 0 and c]
+    best, missing, reserve = [0] * len(counts), budget, 2 * sorted(used)[len(used) // 2]
+    while True:
+        taken, gap = _fitted(budget, lengths, counts, reserve, total)
+        if gap < missing:
+            best, missing = taken, gap
+        if missing == budget % gcd(*used) or reserve >= min(budget, MOST_RESERVE):
+            return best
+        reserve *= 8
+
+
+def _fitted(budget: int, lengths: Sequence[int], counts: Sequence[int], reserve: int, total: int) -> tuple[list[int], int]:
+    """One attempt of ``fit_budget``: documents taken of each length, and the words still missing."""
+    shared = max(0, budget - reserve)
+    taken = [c * shared // total for c in counts]
     left = budget - sum(n * t for n, t in zip(lengths, taken, strict=True))
     order = sorted((i for i, n in enumerate(lengths) if n > 0), key=lambda i: lengths[i])
-    slack = 2 * lengths[order[len(order) // 2]]
     for i in reversed(order):
-        if left > slack and taken[i] < counts[i] and lengths[i] <= left - slack // 2:
-            more = min(counts[i] - taken[i], (left - slack // 2) // lengths[i])
+        if left > reserve and taken[i] < counts[i] and lengths[i] <= left - reserve // 2:
+            more = min(counts[i] - taken[i], (left - reserve // 2) // lengths[i])
             taken[i] += more
             left -= more * lengths[i]
     # Bit s of a step says that s words can be reached with the pieces so far; a piece is 1, 2, 4, ... documents of one length.
@@ -73,11 +92,12 @@ def fit_budget(budget: int, lengths: Sequence[int], counts: Sequence[int]) -> li
             steps.append((steps[-1] | steps[-1] << (some * lengths[i])) & full)
             spare, batch = spare - some, batch * 2
     reach = steps[-1].bit_length() - 1
+    gap = left - reach
     for (i, some), earlier in zip(reversed(pieces), reversed(steps[:-1]), strict=True):
         if not earlier >> reach & 1:
             taken[i] += some
             reach -= some * lengths[i]
-    return taken
+    return taken, gap
 
 
 def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

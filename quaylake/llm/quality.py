@@ -24,6 +24,8 @@ from quaylake.sources.tables import read_table
 WORDS, SHAPES = 1 << 11, 1 << 12
 REPEATS = 3
 TERMS = WORDS + SHAPES + REPEATS + 1
+#: Texts weighed at a time; each takes a row of all terms.
+ROWS = 500
 #: Character kinds: letters of either case, digits and other bytes above ASCII are alike, each punctuation mark is its own.
 _KIND = np.arange(256, dtype=np.uint32)
 _KIND[[ord(c) for c in string.ascii_lowercase]] = ord("a")
@@ -71,6 +73,8 @@ class Neighbours:
 
     @classmethod
     def fit(cls, weights: np.ndarray, labels: np.ndarray, dimensions: int, nearest: int) -> Neighbours:
+        if not len(labels):
+            return cls(np.zeros((TERMS, 0), np.float32), np.zeros((0, 0), np.float32), labels, nearest)
         rarity = np.log((1 + len(weights)) / (1 + (weights > 0).sum(axis=0))) + 1
         rarity[-1 - REPEATS : -1] *= 4  # few columns that stand for a whole text
         scaled = weights * rarity.astype(np.float32)
@@ -85,6 +89,8 @@ class Neighbours:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def score(self, weights: np.ndarray) -> np.ndarray:
+        if not len(self.labels):
+            return np.full(len(weights), 0.5)
         alike = self.unit(weights @ self.projection) @ self.vectors.T
         near = np.argpartition(-alike, self.nearest - 1, axis=1)[:, : self.nearest]
         # Similarities of neighbours differ little, so the vote weighs them by a high power.
@@ -94,7 +100,7 @@ class Neighbours:
 
 def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, offsets in text_slices(batch.column("text")):
+        for row, data, offsets in text_slices(batch.column("text"), rows=ROWS):
             for label, weights in zip(batch.column("label").to_pylist()[row:], term_weights(data, offsets), strict=False):
                 terms = np.flatnonzero(weights).astype(np.int32)
                 yield pa.record_batch({"label": pa.array([label], pa.int32()), "terms": pa.array([terms.tobytes()]), "weights": pa.array([weights[terms].tobytes()])})
@@ -104,7 +110,7 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, *, per_label: int = 1000,
     """Fit on ``docs (doc_id, text)`` and ``labels (doc_id, label)``: at most ``per_label`` documents of each label 0 and 1, chosen by hashed id.
 
     Only ids are shuffled to choose them; their texts are then picked from one scan. Of rows
-    sharing an id, the smallest text counts.
+    sharing an id, the smallest text counts. Without any labelled document, all texts score 0.5.
     """
     known = labels.select("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
 
@@ -114,8 +120,6 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, *, per_label: int = 1000,
     chosen = F.broadcast(some(0).union(some(1)))  # 2 * per_label ids at most
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     rows = texts.select("label", "text").mapInArrow(_weighed, "label int, terms binary, weights binary").collect()
-    if not rows:
-        raise ValueError("no labelled documents to learn from")
     rows.sort(key=lambda r: (r.label, r.terms, r.weights))
     weights = np.zeros((len(rows), TERMS), np.float32)
     for i, r in enumerate(rows):
@@ -130,7 +134,7 @@ def scorer(spark: SparkSession, model: Neighbours) -> Callable[[Column], Column]
     @F.pandas_udf("double")
     def quality(texts: pd.Series) -> pd.Series:
         column = pa.array(texts, pa.large_string(), from_pandas=True)
-        found = [shared.value.score(term_weights(data, offsets)) for _, data, offsets in text_slices(column)]
+        found = [shared.value.score(term_weights(data, offsets)) for _, data, offsets in text_slices(column, rows=ROWS)]
         return pd.Series(np.concatenate(found) if found else np.zeros(0), dtype="float64")
 
     return quality

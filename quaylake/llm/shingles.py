@@ -29,8 +29,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, UTF-8 bytes, offsets)`` of runs of rows; a missing text has no bytes."""
+def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE, rows: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, UTF-8 bytes, offsets)`` of runs of at most ``rows`` rows; a missing text has no bytes."""
     for part in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
         part = part.cast(pa.large_string()).fill_null("")
         if not len(part):
@@ -40,6 +40,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE) -> Itera
         row = 0
         while row < len(part):
             to = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
+            to = min(to, row + rows)
             yield row, data[ends[row] : ends[to]], ends[row : to + 1] - ends[row]
             row = to
 

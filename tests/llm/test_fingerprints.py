@@ -47,3 +47,17 @@ def test_missing_and_repeated_ids_and_no_rows(spark):
     assert compare_with_next(docs.limit(0)).count() == 0
     alone = compare_with_next(docs.where("text = 'y'")).first()
     assert (alone.near_next, alone.n_chars) == (1.0, 1)
+
+
+def test_texts_that_defeat_hashes_modulo_a_power_of_two():
+    """The two halves of a Thue-Morse word, invented from two letters, collide modulo 2**64 for any base."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = "".join("ba"[i.bit_count() % 2] for i in range(4096))
+    assert Prefixes(word).extension(Prefixes(other)) == 0
+    assert Prefixes(word).fingerprint() != Prefixes(other).fingerprint()
+
+
+def test_likeness_counts_repeats():
+    text, other = "a long day at the quay; " * 1500, "".join(chr(65 + i * i % 57) for i in range(9000))
+    near = likeness(Prefixes(text).fingerprint(), Prefixes(edited(text, other)).fingerprint())
+    assert 0.6 < near < 0.95

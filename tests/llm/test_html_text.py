@@ -24,7 +24,7 @@ def test_articles_of_pages_not_seen_in_training(model):
     rnd = random.Random(1234)
     pages = [html_text.practice_page(rnd, WORDS) for _ in range(200)]
     found = html_text.main_texts(model, [p for p, _ in pages])
-    assert sum(a == b for a, (_, b) in zip(found, pages, strict=True)) >= 160
+    assert sum(a == b for a, (_, b) in zip(found, pages, strict=True)) >= 185
 
 
 def test_gradients_match_differences():
@@ -62,8 +62,9 @@ def test_odd_pages(spark):
 
 
 def test_pages_table(spark, sf0001):
+    import html
     import re
 
     rows = html_text.page_texts(spark, sf0001).join(spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "html"), "page_id").collect()
-    inside = [" ".join(re.sub(r"<[^>]*>", " ", r.html.split("<article>")[1].split("</article>")[0]).split()) for r in rows]
-    assert sum(a == r.text for a, r in zip(inside, rows, strict=True)) >= 0.9 * len(rows)
+    inside = [" ".join(html.unescape(re.sub(r"<[^>]*>", " ", r.html.split("<article>")[1].split("</article>")[0])).split()) for r in rows]
+    assert inside == [r.text for r in rows]

@@ -64,11 +64,13 @@ def test_empty_table(spark):
 
 @settings(max_examples=200, deadline=None)
 @given(st.dictionaries(st.integers(0, 40), st.integers(1, 6), min_size=1, max_size=8), st.integers(0, 400))
-def test_budget_is_never_exceeded_and_closely_met(lengths, budget):
+def test_budget_is_never_exceeded_and_met_as_well_as_possible(lengths, budget):
     sizes, counts = list(lengths), list(lengths.values())
     taken = mixing.fit_budget(budget, sizes, counts)
     words = sum(n * t for n, t in zip(sizes, taken, strict=True))
     assert all(0 <= t <= c for t, c in zip(taken, counts, strict=True))
     assert words <= budget
-    spare = [n for n, t, c in zip(sizes, taken, counts, strict=True) if n and t < c]
-    assert not spare or budget - words < min(spare)
+    reachable = {0}
+    for n, c in lengths.items():
+        reachable = {s + n * k for s in reachable for k in range(c + 1)}
+    assert words == max(s for s in reachable if s <= budget)

@@ -37,3 +37,11 @@ def test_rows_of_a_slice_do_not_change_each_other():
     together = np.concatenate([quality.term_weights(d, o) for _, d, o in text_slices(pa.array(texts))])
     alone = np.concatenate([quality.term_weights(d, o) for t in texts for _, d, o in text_slices(pa.array([t], pa.string()))])
     assert np.allclose(together, alone)
+
+
+def test_without_anything_to_learn_from_all_texts_score_alike(spark):
+    docs = spark.createDataFrame([(1, "Some invented text."), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    model = quality.fit_neighbours(docs, labels)
+    assert [r[0] for r in docs.select(quality.scorer(spark, model)("text")).collect()] == [0.5, 0.5]
+    assert quality.good_documents(docs.limit(0), quality.fit_neighbours(docs.limit(0), labels)).count() == 0
