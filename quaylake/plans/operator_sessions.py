@@ -114,13 +114,9 @@ def pairs_of(events: DataFrame, method: str = "asof") -> DataFrame:
     if method == "join":
         return _pairs_by_join(events)
     group = ["dt", "che_name", "name"]
-    logons = events.where(F.col("logontime").isNotNull()).select(
-        *group, F.col("logontime").alias("t"), F.lit(False).alias("is_off")
-    ).distinct()
-    logoffs = events.where(F.col("logofftime").isNotNull() & F.col("name").isNotNull()).select(
-        *group, F.col("logofftime").alias("t"), F.lit(True).alias("is_off")
-    )
-    marks = logons.unionByName(logoffs)
+    # One pass over the events; repeated logons and logoffs go before they are ordered.
+    marks = events.select(*group, F.coalesce("logontime", "logofftime").alias("t"), F.col("logontime").isNull().alias("is_off"))
+    marks = marks.where(F.col("t").isNotNull() & (~F.col("is_off") | F.col("name").isNotNull())).distinct()
     matched = next_strictly_later(marks, group, "t", F.col("is_off"), "__off")
     return matched.where(~F.col("is_off")).select(
         *group,
@@ -347,38 +343,17 @@ def attribute_moves(curated_moves: DataFrame, raw_events: DataFrame, sessions: D
 
     A machine id may carry several names; a session matches when its machine
     name is one of them and ``logon <= t_fetch < logoff``. Sessions are
-    expanded to the calendar days they cover so the match is an equi-join on
-    (machine name, day) plus a range check, never a per-machine cross product.
+    given all ids of their machine and the calendar days they cover, so the match is one
+    equi-join on (machine id, day) plus a range check, never a per-machine cross product.
     A move with no match gives one row with the session columns NULL.
     """
-    moves = materialize(curated_moves.select("mve_gkey", "che_carry", "t_fetch").distinct())
-    names = (
-        raw_events.where(F.col("che_id").isNotNull() & F.col("che_name").isNotNull())
-        .select(F.col("che_id").alias("__che_id"), F.col("che_name").alias("__machine"))
-        .distinct()
-    )
-    days = sessions.select(
-        F.col("che_name").alias("__machine"),
-        "name",
-        "logon",
-        "logoff",
-        F.explode(F.sequence(F.to_date("logon"), F.to_date("logoff"))).alias("__day"),
-    )
-    candidates = moves.where(F.col("che_carry").isNotNull() & F.col("t_fetch").isNotNull())
-    candidates = candidates.join(names, candidates["che_carry"] == names["__che_id"], "inner").withColumn(
-        "__day", F.to_date("t_fetch")
-    )
-    matched = candidates.join(days, ["__machine", "__day"], "inner").where(
-        (F.col("logon") <= F.col("t_fetch")) & (F.col("t_fetch") < F.col("logoff"))
-    ).select("mve_gkey", "che_carry", "t_fetch", F.col("__machine").alias("che_name"), "name", "logon")
-    unmatched = moves.join(matched.select("mve_gkey", "che_carry", "t_fetch"), ["mve_gkey", "che_carry", "t_fetch"],
-                           "left_anti").select(
-        "mve_gkey", "che_carry", "t_fetch",
-        F.lit(None).cast("string").alias("che_name"),
-        F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("timestamp_ntz").alias("logon"),
-    )
-    return matched.unionByName(unmatched)
+    moves = curated_moves.select("mve_gkey", "che_carry", "t_fetch").distinct()
+    names = raw_events.select(F.col("che_id").alias("__che_id"), F.col("che_name").alias("__machine")).dropna().distinct()
+    days = sessions.select("che_name", "name", "logon", "logoff", F.explode(F.sequence(F.to_date("logon"), F.to_date("logoff"))).alias("__day"))
+    held = days.join(names, F.col("che_name") == F.col("__machine"))
+    active = ((F.col("che_carry") == F.col("__che_id")) & (F.to_date("t_fetch") == F.col("__day"))
+              & (F.col("logon") <= F.col("t_fetch")) & (F.col("t_fetch") < F.col("logoff")))
+    return moves.join(held, active, "left").select("mve_gkey", "che_carry", "t_fetch", "che_name", "name", "logon")
 
 
 def move_operator_attribution(spark: SparkSession, root: str) -> DataFrame:

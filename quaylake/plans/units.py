@@ -10,13 +10,15 @@ why a unit has several rows, no row, or a tombstone.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.functions import narrow_to_long, ts_literal
+from quaylake.functions import FLOOR_TS, narrow_to_long, ts_literal
 from quaylake.operators import fill, floor, floor_inside, latest, matching_rows, strict
+from quaylake.operators.latest import not_soft_deleted
 from quaylake.plans.common import publish
 from quaylake.sources.tables import UNIT_CHANGES, read_table
 from quaylake.spec import CurationSpec, HistorySpec
@@ -145,6 +147,11 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str = "gkey") -> Dat
     tagged = before.select(*cols, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
         after.select(*cols, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
     )
+    return differing_keys(tagged, cols, key)
+
+
+def differing_keys(tagged: DataFrame, cols: Sequence[str], key: str = "gkey") -> DataFrame:
+    """``snapshot_diff`` of rows that say by ``__a`` and ``__b`` (0 or 1) which snapshot holds them."""
     rows = tagged.groupBy(*cols).agg(F.max("__a").alias("__a"), F.max("__b").alias("__b"))
     per_key = rows.groupBy(key).agg(
         F.sum("__a").alias("n_before"),
@@ -161,9 +168,27 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str = "gkey") -> Dat
     )
 
 
+def changes_between(changes: DataFrame, before: dt.datetime, after: dt.datetime, columns: Sequence[str] = AS_OF_COLUMNS) -> DataFrame:
+    """``snapshot_diff`` of the live unit tables after two loads, without building either table.
+
+    One aggregation finds each unit's newest versions at both times, and one join on the key and
+    the version values finds the rows that hold them.
+    """
+    rows = changes.where((F.col("audtdateadded") <= ts_literal(after)) & F.col("gkey").isNotNull())
+    early, least = F.col("audtdateadded") <= ts_literal(before), ts_literal(FLOOR_TS)
+    newest = rows.groupBy("gkey").agg(
+        F.max(F.when(early, F.col("changed"))).alias("changed_a"), F.max(F.when(early, F.col("created"))).alias("created_a"),
+        F.max("changed").alias("changed_b"), F.max("created").alias("created_b"))
+    newest = newest.select(F.col("gkey").alias("__key"), F.inline(F.array(*[
+        F.struct(F.lit(int(s == "a")).alias("__a"), F.lit(int(s == "b")).alias("__b"), F.coalesce(f"changed_{s}", least).alias("__changed"),
+                 F.col(f"created_{s}").alias("__created")) for s in "ab"])))
+    live = rows.where(not_soft_deleted()).groupBy(*columns).agg(F.min("audtdateadded").alias("__first"))
+    held = live.join(newest, (F.col("gkey") == F.col("__key")) & (F.coalesce("changed", least) == F.col("__changed")) & (F.col("created") == F.col("__created")))
+    return differing_keys(held.where((F.col("__b") == 1) | (F.col("__first") <= ts_literal(before))), columns)
+
+
 def unit_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    changes = units(spark, root)
-    return snapshot_diff(snapshot_as_of(changes, DIFF_BEFORE), snapshot_as_of(changes, DIFF_AFTER))
+    return changes_between(units(spark, root), DIFF_BEFORE, DIFF_AFTER)
 
 
 # --- reports on the live unit table ---------------------------------------

@@ -92,3 +92,19 @@ def test_no_cross_product_or_python_rows(spark, no_broadcast, module, query):
 def test_daily_first_last_is_one_aggregation(spark, no_broadcast):
     text = plan(telemetry.vehicle_daily_first_last(spark, _root()))
     assert "Window" not in text and "SortMergeJoin" not in text
+
+
+def test_snapshot_diff_scans_the_log_twice(spark, sf001):
+    from quaylake.plans import units
+
+    text = units.unit_snapshot_diff(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Relation [") == 2 and text.count("Join ") == 1
+
+
+def test_attribution_matches_moves_once(spark, sf001):
+    from quaylake.plans import equipment_events as ev
+    from quaylake.plans import moves, operator_sessions
+
+    sessions = spark.createDataFrame([], "che_name string, name string, logon timestamp_ntz, logoff timestamp_ntz")
+    found = operator_sessions.attribute_moves(moves.moves(spark, sf001), ev.events(spark, sf001), sessions)
+    assert found._jdf.queryExecution().analyzed().toString().count("Join ") == 2

@@ -69,3 +69,32 @@ def test_percentiles_lie_between_their_neighbouring_ranks(spark, sf001):
     found = moves.move_cycle_percentiles(spark, sf001)
     assert found.agg(F.sum("n_moves")).first()[0] == live.count()
     assert found.where("p50_seconds > p95_seconds").count() == 0
+
+
+def test_text_copy_of_position_changes_reads_back(spark, sf0001, scratch):
+    """The CSV copy has the landed texts, times included, of every change row."""
+    telemetry.publish_position_changes(spark, sf0001, scratch)
+    landed = spark.read.parquet(f"{sf0001}/rover_position.parquet").where("not coalesce(contains(file_path, 'LOAD'), false)")
+    copy = spark.read.option("header", "true").csv(f"{scratch}/raw")
+    columns = copy.columns[1:]
+    blank = lambda rows: sorted(str([None if v in (None, "") else str(v) for v in r]) for r in rows.collect())
+    assert blank(copy.select(*columns)) == blank(landed.select(*columns)) and copy.count() > 0
+
+
+def test_telemetry_runs_on_other_dates_keep_earlier_ones(spark, sf0001, scratch):
+    """Two runs over disjoint dates leave all dates in the position table."""
+    from quaylake.plans import publish
+    from quaylake.sources.tables import table_path
+
+    home = spark.conf.get("spark.quaylake.home", None)
+    spark.conf.set("spark.quaylake.home", scratch)
+    try:
+        rows, total = spark.read.parquet(table_path(sf0001, "rover_position")), 0
+        for half, root in ((rows.where("rovertimestamp < '2018-08-01'"), f"{scratch}/one"), (rows.where("rovertimestamp >= '2018-08-02'"), f"{scratch}/two")):
+            half.write.parquet(table_path(root, "rover_position"))
+            spark.read.parquet(table_path(sf0001, "rover_details_changes")).write.parquet(table_path(root, "rover_details_changes"))
+            total += {r.table_name: r.n_rows for r in publish.publish_telemetry_tables(spark, root).collect()}["position"]
+        assert spark.table("position").select("sourcesystemdate").distinct().count() > 100
+        assert total - 100 < spark.table("position").count() <= total
+    finally:
+        spark.conf.unset("spark.quaylake.home") if home is None else spark.conf.set("spark.quaylake.home", home)
