@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quaylake.llm.text import WHITE_SPACE, lower_ascii, row_key, whole
 from quaylake.sources.tables import read_table
+from quaylake.workspace import materialize
 
 #: Parts into which the documents holding one line are dealt, so that a line found everywhere is sorted by many tasks.
 SLABS = 64
@@ -33,16 +34,17 @@ def keep_bitmaps(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(doc.alias("doc"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"),
                        F.posexplode(F.split(whole(F.col(text_col)), "\n", -1)).alias("line", "words"))
     key = lower_ascii(F.btrim(F.col("words"), F.lit(WHITE_SPACE)))
-    lines = (rows.withColumn("words", key).where(F.char_length("words") >= min_chars)
+    lines = materialize(rows.withColumn("words", key).where(F.char_length("words") >= min_chars)
              .select("doc", "row_key", "line", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(7), "words").alias("g"),
                      F.pmod(F.xxhash64("doc"), F.lit(SLABS)).alias("slab")))
     held = Window.partitionBy("h", "g", "slab").orderBy(F.desc("doc"))
-    repeated = (lines.repartitionByRange("h", "slab")
-                .withColumn("nth", F.dense_rank().over(held))
-                .groupBy("h", "g", "slab").agg(F.max("doc").alias("keeper"), F.max("nth").alias("holders"))
-                .groupBy("h", "g").agg(F.max("keeper").alias("keeper"), F.sum("holders").alias("holders"))
+    slabs = (lines.repartitionByRange("h", "slab")
+             .withColumn("nth", F.dense_rank().over(held))
+             .groupBy("h", "g", "slab").agg(F.max("doc").alias("keeper"), F.max("nth").alias("holders")))
+    line = Window.partitionBy("h", "g")  # as many rows as there are slabs, at most
+    repeated = (slabs.select("h", "g", "slab", F.max("keeper").over(line).alias("keeper"), F.sum("holders").over(line).alias("holders"))
                 .where(F.col("holders") >= min_docs).drop("holders"))
-    dropped = lines.join(repeated, ["h", "g"]).where(F.col("doc") < F.col("keeper"))
+    dropped = lines.join(repeated, ["h", "g", "slab"]).where(F.col("doc") < F.col("keeper"))
     masks = dropped.groupBy("row_key", F.expr("line div 64").cast("int").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(line % 64 as int)))").alias("mask"))
     return masks.groupBy("row_key").agg(
