@@ -21,6 +21,7 @@ from quaylake.sources.tables import read_table
 #: Code points in a sampled span, and samples in a fingerprint. A span ends at every code point; the first ones are shorter,
 #: so that texts of a few code points share spans too.
 SPAN, SAMPLES = 8, 64
+_BOUNDS = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(58)
 
 
 PRIME = np.uint64((1 << 61) - 1)
@@ -32,7 +33,7 @@ _powers = {b: np.ones(1, np.uint64) for b in (BASE, INVERSE)}
 def folded(x: np.ndarray) -> np.ndarray:
     """Any 64-bit number modulo the prime."""
     x = (x & PRIME) + (x >> np.uint64(61))
-    return np.where(x >= PRIME, x - PRIME, x)
+    return np.minimum(x, x - PRIME)  # below the prime, the difference wraps around and is larger
 
 
 def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -88,10 +89,10 @@ class Prefixes:
         hashes = np.sort(self.spans(ends - lengths, lengths))
         place = np.arange(self.n)
         earlier = place - np.maximum.accumulate(np.where(np.concatenate([[True], hashes[1:] != hashes[:-1]]), place, 0))
-        hashes = mixed(hashes + (earlier.astype(np.uint64) << np.uint64(32)) * np.uint64(BASE | 1))
-        found = np.full(SAMPLES, np.iinfo(np.uint64).max)
-        np.minimum.at(found, (hashes >> np.uint64(58)).astype(np.int64), hashes)
-        filled = found < np.iinfo(np.uint64).max
+        hashes = np.sort(mixed(hashes + (earlier.astype(np.uint64) << np.uint64(32)) * np.uint64(BASE | 1)))
+        first = np.searchsorted(hashes, _BOUNDS)
+        found = hashes[np.minimum(first, len(hashes) - 1)]
+        filled = (first < len(hashes)) & (found >> np.uint64(58) == _BOUNDS >> np.uint64(58))
         samples = np.where(filled, mixed(found) % np.uint64(65535) + np.uint64(1), np.uint64(0)).astype(">u2")
         return f"{int(whole[0]):016x}" + samples.tobytes().hex()
 
