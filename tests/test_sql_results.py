@@ -10,7 +10,7 @@ from tests.oracle import assert_same
 
 MODULES = [
     "units", "moves", "machine_sessions", "equipment_events", "rover_details", "workorders",
-    "monitoring", "operator_sessions", "telemetry", "maintenance", "readings", "publish",
+    "monitoring", "operator_sessions", "telemetry", "maintenance", "readings", "publish", "containers", "operator_moves", "links",
 ]
 
 
