@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quaylake.llm.shingles import BASE, INVERSE, mixed, powers
 from quaylake.llm.text import row_key
 from quaylake.sources.tables import read_table
-from quaylake.workspace import fresh_dir
+from quaylake.workspace import fresh_dir, materialize
 
 #: Bytes of a text whose strings are anchored at a time; longer texts are cut with an overlap.
 SEGMENT = 1 << 22
@@ -34,6 +34,8 @@ _AT = np.uint64(SEGMENT * 2 - 1)
 SORTED_BYTES = 1 << 17
 #: Crowded anchors are looked for in one of EVERY windows of WINDOW bytes; they lead to at least CROWD different runs there.
 WINDOW, EVERY, CROWD = 1 << 14, 100, 100
+#: Tasks are sent at most this many crowded anchors, the heaviest; each other one leads to under two in MOST of all runs.
+MOST = 1 << 20
 NONE = np.zeros(0, np.int64)
 
 
@@ -87,11 +89,15 @@ def _glimpsed(batches: Iterator[pa.RecordBatch], length: int, piece: int, every:
 
 
 def crowded_anchors(texts: DataFrame, length: int, piece: int) -> np.ndarray:
-    """Sorted anchors that lead to very many different runs. Which ones are found decides where strings meet, not what is found."""
-    every = EVERY
+    """Sorted anchors that lead to very many different runs, at most ``MOST``. Which ones are found decides where strings meet, not what is found."""
+    every, magnitude = EVERY, F.floor(F.log2("count"))
     runs = texts.select("row_key", "text").mapInArrow(lambda b: _glimpsed(b, length, piece, every), "part long, whole long").distinct()
-    found = runs.groupBy("part").count().where(F.col("count") >= CROWD).select("part").collect()
-    return np.sort(np.array([r.part for r in found], np.int64))
+    found = materialize(runs.groupBy("part").count().where(F.col("count") >= CROWD))
+    sizes = sorted(found.groupBy(magnitude.alias("magnitude")).agg(F.count("part").alias("n")).collect(), reverse=True)
+    fitting = [r.magnitude for r, total in zip(sizes, np.cumsum([r.n for r in sizes]), strict=True) if total <= MOST]
+    if not fitting:
+        return NONE
+    return np.sort(found.where(magnitude >= min(fitting)).select("part").toArrow().column("part").to_numpy())
 
 
 RUNS = "part long, covered boolean, row_key long, place long, start long, size int, whole long"

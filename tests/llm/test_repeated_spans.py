@@ -74,3 +74,20 @@ def test_suffix_sort():
     starts = np.arange(600)
     ranked = repeated_spans.Suffixes(data, 30).sort(starts)
     assert [bytes(data[i : i + 30]) for i in ranked] == sorted(bytes(data[i : i + 30]) for i in starts)
+
+
+def test_only_the_heaviest_anchors_go_to_all_tasks(spark, monkeypatch):
+    """Invented texts: one phrase in all of 200 texts, two in a fourth of them."""
+    rnd = random.Random(5)
+    noise = lambda n: "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    phrases = [noise(60) for _ in range(3)]
+    texts = [noise(99) + phrases[0] + noise(99) + (phrases[1] + noise(99) + phrases[2] + noise(99) if i % 4 == 0 else "") for i in range(200)]
+    docs = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "row_key long, text binary")
+    monkeypatch.setattr(repeated_spans, "EVERY", 1)
+    monkeypatch.setattr(repeated_spans, "CROWD", 40)
+    every = repeated_spans.crowded_anchors(docs, 100, 16)
+    monkeypatch.setattr(repeated_spans, "MOST", len(every) - 1)
+    some = repeated_spans.crowded_anchors(docs, 100, 16)
+    assert 0 < len(some) < len(every) and set(some) < set(every)
+    monkeypatch.setattr(repeated_spans, "MOST", 0)
+    assert not len(repeated_spans.crowded_anchors(docs, 100, 16))
