@@ -10,6 +10,7 @@ from quaylake.operators.history import (
 )
 from quaylake.operators.latest import (
     Version,
+    deciding_rows,
     fill,
     floor,
     floor_inside,
@@ -23,6 +24,7 @@ from quaylake.operators.latest import (
 
 __all__ = [
     "Version",
+    "deciding_rows",
     "distinct_history",
     "drop_hard_deletes",
     "drop_soft_deletes",

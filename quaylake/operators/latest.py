@@ -264,3 +264,59 @@ def key_maxima(df: DataFrame, key: Sequence[str], versions: Sequence[Version]) -
         .groupBy(*key)
         .agg(*[v.key_maximum().alias(v.column) for v in versions])
     )
+
+
+def deciding_rows(
+    df: DataFrame,
+    key: Sequence[str],
+    versions: Sequence[Version],
+    deletes: str = "ignored",
+    where: Column | None = None,
+    op: str = "dboperationtype",
+    flag: str = "is_deleted",
+) -> DataFrame:
+    """The distinct rows of a change log that can still decide what ``latest`` publishes.
+
+    ``latest`` gives the same for these rows as for ``df``, also together with any later
+    changes, so a job that keeps them need not read the change log again. They are the rows
+    that reach every maximum of their key, and for each version column one row that holds
+    its maximum; where no row counts toward a maximum yet, every row may reach it. A rule
+    with ``carry`` needs more than that.
+    """
+    key = list(key)
+    rows = df.where(_all_not_null(key))
+    if deletes == "hard_before":
+        rows = rows.where(live_operation(op))
+    for v in versions:
+        if v.policy == "fill":
+            rows = rows.withColumn(v.column, F.coalesce(F.col(v.column), v._lit()))
+    rows = rows.distinct()
+    only = live_operation(op) if deletes == "hard_max_only" else None
+    mnames = [f"__m{i}" for i in range(len(versions))]
+    wnames = [f"__w{i}" for i in range(len(versions))]
+    kalias = {k: f"__k_{k}" for k in key}
+
+    def holder(v: Version) -> Column:
+        value = v.row_value() if v.policy == "floor_inside" else F.col(v.column)
+        row = F.struct(value.alias("__first"), F.struct(*df.columns).alias("__row"))
+        return F.max(row if only is None else F.when(only, row))["__row"]
+
+    def known_maximum(v: Version) -> Column:
+        """The maximum without its floor: a first value below the floor may still lower the maximum that rows must equal."""
+        return (strict(v.column) if v.policy == "floor" else v).key_maximum(only)
+
+    # One version's maximum is held by the rows that reach it.
+    held = [holder(v).alias(w) for v, w in zip(versions, wnames)] if len(versions) > 1 else []
+    maxima = rows.groupBy(*key).agg(*[known_maximum(v).alias(m) for m, v in zip(mnames, versions)], *held).withColumnsRenamed(kalias)
+    reach = _conjunction([F.col(k) == F.col(kalias[k]) for k in key] + [
+        v.row_value().isNotNull() & F.coalesce(v.row_value() >= F.col(m), F.lit(True)) for v, m in zip(versions, mnames)])
+    open_rows = rows
+    if deletes == "soft_after" and held:
+        open_rows = open_rows.where(not_soft_deleted(flag))
+    if where is not None and held:
+        open_rows = open_rows.where(where)
+    kept = open_rows.join(maxima.drop(*wnames), reach, "left_semi")
+    if held:
+        holders = maxima.select(F.explode(F.array(*wnames)).alias("__row")).where("__row IS NOT NULL").select("__row.*")
+        kept = kept.union(holders).distinct()
+    return kept

@@ -67,6 +67,13 @@ UNIT_SPEC = CurationSpec(
 )
 
 
+# Units by three independent maxima.
+UNIT_MULTI_SPEC = CurationSpec(
+    table="unit", source=UNIT_CHANGES, key=("gkey",), columns=UNIT_COLUMNS, deletes="soft_after",
+    versions=(floor("changed"), strict("create_time"), floor("time_denorm_calc")),
+)
+
+
 # Every distinct unit version, deleted ones included.
 UNIT_HISTORY_SPEC = HistorySpec(table="unit_history", source=UNIT_CHANGES, key=("gkey",), columns=UNIT_HISTORY_COLUMNS)
 
@@ -93,8 +100,7 @@ def curate_unit_by_load(spark: SparkSession, root: str) -> DataFrame:
 
 def multi_version(changes: DataFrame) -> DataFrame:
     """Three independent maxima: floored ``changed``, strict ``create_time``, floored ``time_denorm_calc``."""
-    versions = [floor("changed"), strict("create_time"), floor("time_denorm_calc")]
-    return latest(changes, ["gkey"], versions, UNIT_COLUMNS, deletes="soft_after")
+    return UNIT_MULTI_SPEC.curate(changes)
 
 
 def curate_unit_multi_version(spark: SparkSession, root: str) -> DataFrame:

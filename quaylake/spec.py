@@ -8,14 +8,21 @@ version, ``HistorySpec`` for those that keep variants of their records.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaylake.operators.history import distinct_history, drop_hard_deletes, drop_soft_deletes, merge_progress, newest_batch
-from quaylake.operators.latest import DELETES, Version, latest
+from quaylake.operators.latest import DELETES, Version, deciding_rows, latest
+
+
+def _named_columns(changes: DataFrame, names: Iterable[str], expressions: Iterable[str]) -> list[str]:
+    """Columns of ``changes`` that are among ``names`` or named in Spark SQL ``expressions``."""
+    used = set(names).union(*(re.findall(r"\w+", e) for e in expressions))
+    return [c for c in changes.columns if c in used]
 
 
 @dataclass(frozen=True)
@@ -60,6 +67,20 @@ class CurationSpec:
             method=method,
         )
 
+    def summary(self, changes: DataFrame) -> DataFrame:
+        """The part of a change log that ``curate`` needs, now and together with any later changes.
+
+        Its size follows the published table, not the number of changes. Only columns that the
+        rule uses are kept, so rows that a load repeats fall together.
+        """
+        if self.prepare is not None:
+            raise ValueError(f"{self.table}: a change log that has to be prepared can't be summed up")
+        where = [self.where] if self.where else []
+        names = {*self.columns} - set(self.expressions) | {*self.key, *(v.column for v in self.versions)}
+        names |= {"soft_after": {"is_deleted"}, "ignored": set()}.get(self.deletes, {"dboperationtype"})
+        rows = changes.select(*_named_columns(changes, names, [*self.expressions.values(), *where]))
+        return deciding_rows(rows, self.key, self.versions, self.deletes, F.expr(self.where) if self.where else None)
+
 
 @dataclass(frozen=True)
 class HistorySpec:
@@ -92,3 +113,16 @@ class HistorySpec:
         if not self.maxima:
             return distinct_history(rows, payload)
         return merge_progress(rows, payload, {c: F.expr(e) for c, e in self.maxima.items()}).select(*self.columns)
+
+    def summary(self, changes: DataFrame) -> DataFrame:
+        """One row per variant that ``curate`` publishes, from which it gives the same, also together with any later changes.
+
+        The aggregates in ``maxima`` must be built from maxima.
+        """
+        if self.newest_load:
+            raise ValueError(f"{self.table}: the newest load of a table is not known key by key")
+        flag = {"ignored": [], "soft": ["is_deleted"], "hard": ["dboperationtype"]}[self.deletes]
+        rows = {"ignored": lambda r: r, "soft": drop_soft_deletes, "hard": drop_hard_deletes}[self.deletes](changes)
+        payload = [c for c in self.columns if c not in self.maxima]
+        greatest = [c for c in _named_columns(changes, flag, self.maxima.values()) if c not in payload]
+        return merge_progress(rows, payload, {c: F.max(c) for c in greatest}) if greatest else rows.select(*payload).distinct()

@@ -39,7 +39,7 @@ def keep_sessions_current(spark: SparkSession, landing_dir: str, schema: T.Struc
         after, before = events(release), Release(spark, release.base)
         correct(release, materialize(corrections_of(events(before) if EVENTS in before.tables else after.limit(0), after)))
 
-    table = StreamedTable(landing_dir, schema, session_marks, ["gkey"])
+    table = StreamedTable(landing_dir, schema, session_marks, ["gkey"], ev.ECEVENT_SPEC.summary)
     keep_tables_current(spark, {EVENTS: table}, work_dir, derive=derive, **how)
 
 

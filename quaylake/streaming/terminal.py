@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaylake.plans import equipment_events, machine_sessions, moves, units
-from quaylake.sources.tables import CHE_SESSION_CHANGES, ECEVENT_CHANGES, ECUSER_CHANGES, MOVE_EVENT_CHANGES, UNIT_CHANGES
 from quaylake.streaming.curate import StreamedTable, keep_tables_current, read_curated
 
-#: Change log, rule and key of every published table.
+#: Rule of every published table.
 RULES = {
-    "unit": (UNIT_CHANGES, units.multi_version, "gkey"),
-    "move_event": (MOVE_EVENT_CHANGES, moves.curated_moves, "mve_gkey"),
-    "che_session": (CHE_SESSION_CHANGES, machine_sessions.login_progress, "gkey"),
-    "ecevent": (ECEVENT_CHANGES, equipment_events.latest_events, "gkey"),
-    "ecuser": (ECUSER_CHANGES, equipment_events.account_variants, "gkey"),
+    "unit": units.UNIT_MULTI_SPEC,
+    "move_event": moves.MOVE_SPEC,
+    "che_session": machine_sessions.PROGRESS_SPEC,
+    "ecevent": equipment_events.ECEVENT_SPEC,
+    "ecuser": equipment_events.ECUSER_SPEC,
 }
-SOURCES = tuple(source for source, _, _ in RULES.values())
+SOURCES = tuple(rule.source for rule in RULES.values())
 
 
 def refresh(spark: SparkSession, landing_dir: str, schemas: Mapping[str, T.StructType], work_dir: str, **how: int) -> None:
@@ -29,12 +28,13 @@ def refresh(spark: SparkSession, landing_dir: str, schemas: Mapping[str, T.Struc
 
     ``how`` goes to ``keep_tables_current``.
     """
-    tables = {name: StreamedTable(f"{landing_dir}/{source}", schemas[source], rule, [key]) for name, (source, rule, key) in RULES.items()}
+    tables = {name: StreamedTable(f"{landing_dir}/{rule.source}", schemas[rule.source], rule.curate, rule.key, rule.summary)
+              for name, rule in RULES.items()}
     keep_tables_current(spark, tables, work_dir, **how)
 
 
 def describe(spark: SparkSession, work_dir: str) -> DataFrame:
     """Rows and distinct keys of each released table, empty tables included."""
-    facts = [read_curated(spark, work_dir, name).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(key).alias("n_keys"))
-             .select(F.lit(name).alias("table_name"), "*") for name, (_, _, key) in RULES.items()]
+    facts = [read_curated(spark, work_dir, name).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(*rule.key).alias("n_keys"))
+             .select(F.lit(name).alias("table_name"), "*") for name, rule in RULES.items()]
     return reduce(DataFrame.union, facts)
