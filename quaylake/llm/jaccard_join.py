@@ -5,7 +5,8 @@ blocks of shingles, which tell how many documents hold each shingle. A document
 have a link if enough of its shingles occur elsewhere; for those, the rarest shingles that a
 link cannot miss lead to groups that may hold links. Within a group the matrix is multiplied
 with its transpose, block by block, to count overlaps, and pairs below the bound that follows
-from their sizes are discarded. Documents with equal shingle sets are one row of the matrix.
+from their sizes are discarded. In large groups, blocks that share none of these shingles are
+not multiplied. Documents with equal shingle sets are one row of the matrix.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from quaylake.workspace import materialize
 
 #: Shingles gathered before a piece of the matrix is dealt out.
 PIECE = 1 << 20
-#: Rows of one side of a block product; groups with more are multiplied in pairs of blocks.
+#: Groups with more rows are multiplied in pairs of blocks of about half as many.
 BLOCK_ROWS = 1000
+#: A list of the sets in large groups is sent to all tasks if it is no longer than this (24 bytes each).
+BROADCAST_ROWS = 1 << 20
 BLOCK_COLUMNS = 4096
 
 
@@ -180,6 +183,32 @@ def _links(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(names[moved]), "b": pa.array(names[label[moved]])})
 
 
+def block_pairs(leads: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(name, component, low, high)``: the pairs of blocks in which each set of ``groups (node, component)`` has to be multiplied.
+
+    A small group is one block. In others, sets whose rarest shingles lead to the same set lie
+    in one block, and a set goes only to blocks that hold one of its leading shingles, so a
+    long chain of loosely related sets costs work in proportion to its length.
+    """
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    named = groups.withColumnRenamed("node", "name").join(sizes, "component").select("name", "component", "n")
+    small = named.where(F.col("n") <= BLOCK_ROWS).select("name", "component", F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high"))
+    large = materialize(named.where(F.col("n") > BLOCK_ROWS))
+    rows = large.count()
+    if not rows:
+        return small
+    marks = materialize(leads.join(F.broadcast(large) if rows <= BROADCAST_ROWS else large, "name").join(hubs, "gram"))
+    anchors = marks.groupBy("name", "component", "n").agg(F.min("hub").alias("anchor"))
+    crowds = anchors.groupBy("component", "anchor").agg(F.count(F.lit(1)).alias("crowd"))
+    own = F.xxhash64("anchor", F.pmod(F.xxhash64("name"), F.ceil(2 * F.col("crowd") / BLOCK_ROWS)))
+    shared = F.pmod(F.xxhash64("anchor"), F.ceil(2 * F.col("n") / BLOCK_ROWS))
+    blocks = anchors.join(crowds, ["component", "anchor"]).select("name", F.when(4 * F.col("crowd") > BLOCK_ROWS, own).otherwise(shared).alias("block"))
+    held = materialize(marks.select("gram", "name", "component").join(blocks, "name"))
+    others = held.select("gram", F.col("block").alias("other")).distinct()
+    pairs = held.join(others, "gram").select("name", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return small.union(pairs.distinct())
+
+
 def shingle_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                        percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
@@ -203,11 +232,7 @@ def shingle_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     leads = sets.mapInArrow(_leads, "gram long, name long")
     hubs = leads.groupBy("gram").agg(F.min("name").alias("hub"), F.max("name").alias("other")).where("hub <> other").drop("other")
     groups = components(leads.join(hubs, "gram").where("name <> hub").select(F.col("name").alias("a"), F.col("hub").alias("b")))
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
-    dealt = (sets.join(groups.withColumnRenamed("node", "name"), "name").join(blocks, "component")
-             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+    dealt = sets.join(block_pairs(leads, hubs, groups), "name")
     links = dealt.select("component", "low", "high", "name", "size", "shared").groupBy("component", "low", "high").applyInArrow(
         lambda group: _links(group, percent), "a long, b long")
     reach = components(links)

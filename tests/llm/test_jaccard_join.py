@@ -68,3 +68,17 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(200, 200)]
     found = dict(graph.components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 120)}
+
+
+def test_a_long_chain_is_not_multiplied_in_full(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 20)
+    n = 400
+    leads = spark.createDataFrame([(g, name) for g in range(n) for name in (g, g + 1)], "gram long, name long")
+    hubs = spark.createDataFrame([(g, g) for g in range(n)], "gram long, hub long")
+    groups = spark.createDataFrame([(i, 0) for i in range(n + 1)], "node long, component long")
+    pairs = jaccard_join.block_pairs(leads, hubs, groups).collect()
+    assert len(pairs) <= 3 * (n + 1)
+    places = {}
+    for r in pairs:
+        places.setdefault(r.name, set()).add((r.low, r.high))
+    assert all(places[i] & places[i + 1] for i in range(n))
