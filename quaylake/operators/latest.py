@@ -290,16 +290,16 @@ def deciding_rows(
     for v in versions:
         if v.policy == "fill":
             rows = rows.withColumn(v.column, F.coalesce(F.col(v.column), v._lit()))
-    rows = rows.distinct()
     only = live_operation(op) if deletes == "hard_max_only" else None
     mnames = [f"__m{i}" for i in range(len(versions))]
     wnames = [f"__w{i}" for i in range(len(versions))]
     kalias = {k: f"__k_{k}" for k in key}
+    row_hash = F.xxhash64(*df.columns)
 
     def holder(v: Version) -> Column:
+        """The hash of a row that holds the maximum: hashes aggregate and travel cheaply, whole rows do not."""
         value = v.row_value() if v.policy == "floor_inside" else F.col(v.column)
-        row = F.struct(value.alias("__first"), F.struct(*df.columns).alias("__row"))
-        return F.max(row if only is None else F.when(only, row))["__row"]
+        return F.max_by(row_hash, value if only is None else F.when(only, value))
 
     def known_maximum(v: Version) -> Column:
         """The maximum without its floor: a first value below the floor may still lower the maximum that rows must equal."""
@@ -308,15 +308,13 @@ def deciding_rows(
     # One version's maximum is held by the rows that reach it.
     held = [holder(v).alias(w) for v, w in zip(versions, wnames)] if len(versions) > 1 else []
     maxima = rows.groupBy(*key).agg(*[known_maximum(v).alias(m) for m, v in zip(mnames, versions)], *held).withColumnsRenamed(kalias)
-    reach = _conjunction([F.col(k) == F.col(kalias[k]) for k in key] + [
+    kept = _conjunction([
         v.row_value().isNotNull() & F.coalesce(v.row_value() >= F.col(m), F.lit(True)) for v, m in zip(versions, mnames)])
-    open_rows = rows
-    if deletes == "soft_after" and held:
-        open_rows = open_rows.where(not_soft_deleted(flag))
-    if where is not None and held:
-        open_rows = open_rows.where(where)
-    kept = open_rows.join(maxima.drop(*wnames), reach, "left_semi")
     if held:
-        holders = maxima.select(F.explode(F.array(*wnames)).alias("__row")).where("__row IS NOT NULL").select("__row.*")
-        kept = kept.union(holders).distinct()
-    return kept
+        if deletes == "soft_after":
+            kept &= not_soft_deleted(flag)
+        if where is not None:
+            kept &= where
+        kept |= row_hash.isin([F.col(w) for w in wnames])
+    same_key = _conjunction([F.col(k) == F.col(kalias[k]) for k in key])
+    return rows.distinct().join(maxima, same_key & kept, "left_semi")

@@ -63,6 +63,20 @@ def test_summary_does_not_grow_with_superseded_and_repeated_changes(spark):
     assert spec.summary(changes).count() <= 3
 
 
+def test_summary_reads_the_log_once_for_maxima_and_once_for_rows(spark, odd):
+    summary = moves.MOVE_SPEC.summary(read_table(spark, odd, moves.MOVE_SPEC.source))
+    plan = summary._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 2
+    assert "SortAggregate" not in plan
+
+
+def test_summary_keeps_a_holder_of_each_maximum_whatever_its_other_values(spark):
+    rows = [(1, 2, 0, -0.0, None), (1, 2, 0, 0.0, None), (1, 0, 2, float("nan"), ""), (1, 1, 1, 5.0, "x"), (None, 9, 9, 1.0, "y")]
+    changes = spark.createDataFrame(rows * 2, "key long, v1 long, v2 long, weight double, note string")
+    kept = deciding_rows(changes, ["key"], [strict("v1"), strict("v2")])
+    assert sorted((r.v1, r.v2) for r in kept.collect()) == [(0, 2), (2, 0)]
+
+
 def test_rules_without_a_summary_are_refused(spark):
     changes = spark.createDataFrame([], "key long, audtdateadded long")
     with pytest.raises(ValueError):
