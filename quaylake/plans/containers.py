peak_occupancy: count changes per place and day instead of every container on every day it stood

Symptom: The query shuffled many times what it read: each container became a row for each day that it stood somewhere, moves were shuffled with columns nobody used, and they were matched twice.
Evidence: Over ten times the sf0.1 tables it shuffled 115 MB, read 875,064 rows, held up to 624 MB in a task and took 3,539 CPU seconds a GB.
Fix: Each stay now gives two rows, its begin and its end; sums within a day and then over the days of a place give peaks and counts, and days are listed last. Stays read only the columns they need and take puts and fetches from one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1093 -> 377 s, shuffle 1.20 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.11 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 1382 -> 145 MB; at 6 GB of input CPU 5182 -> 726 s, shuffle 6.80 -> 2.16 GB, spill 6.18 -> 0.00 GB, read 1.65 -> 0.64 GB, longest task 183 -> 16 s, peak JVM execution memory of a task 4547 -> 336 MB; with hot keys, at 1 GB of input CPU 1021 -> 367 s, shuffle 1.15 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.11 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 1449 -> 176 MB.

@@ -79,8 +79,8 @@ def occupancy(stays: DataFrame, until: dt.datetime) -> DataFrame:
     """Per position and New York local day: the most containers at one moment, and all that stood there.
 
     A container leaves a place when it is fetched or put down elsewhere. Each stay counts one
-    up and one down on every day it covers; equal times are summed first, so all containers
-    that stand from the day before are one step.
+    up and one down, whatever the days it covers. Sums within a day and then over the days of
+    a place give what stood there, also on days without a change.
     """
     end = ts_literal(until)
     puts = stays.where(F.col("t_put") < end).groupBy("ufv_gkey", "t_put").agg(
@@ -89,22 +89,39 @@ def occupancy(stays: DataFrame, until: dt.datetime) -> DataFrame:
     held = puts.withColumn("left", F.least("next_fetch", next_put, end)).select(
         "ufv_gkey", F.explode("places").alias("to_pos_name"), "t_put", "left")
 
-    last_moment = F.col("left") - F.expr("INTERVAL '0.000001' SECOND")
-    days = F.sequence(F.to_date(utc_to_local("t_put")), F.to_date(utc_to_local(last_moment)))
+    def local_day(time: Column) -> Column:
+        return F.to_date(utc_to_local(time))
 
-    def midnight(day: Column) -> Column:
-        return F.convert_timezone(F.lit(TERMINAL_ZONE), F.lit("UTC"), day.cast("timestamp_ntz"))
+    # The last moment of a stay is just before its end, so an end at midnight belongs to the day before.
+    last_day = local_day(F.col("left") - F.expr("INTERVAL '0.000001' SECOND"))
+    last_seen = F.lag(last_day).over(Window.partitionBy("ufv_gkey", "to_pos_name").orderBy("t_put"))
+    returned = F.coalesce(last_seen == local_day(F.col("t_put")), F.lit(False))
+    # ``seen`` counts the containers of a day: those that stand from the day before, less those that leave at midnight, and new ones.
+    changes = held.withColumn("returned", returned).select("to_pos_name", F.inline(F.array(
+        F.struct(F.col("t_put").alias("at"), local_day(F.col("t_put")).alias("local_date"), F.lit(1).alias("step"),
+                 F.when(F.col("returned"), 0).otherwise(1).alias("seen")),
+        F.struct(F.col("left").alias("at"), local_day(F.col("left")).alias("local_date"), F.lit(-1).alias("step"),
+                 F.when(last_day < local_day(F.col("left")), -1).otherwise(0).alias("seen")))))
 
-    daily = held.withColumn("local_date", F.explode(days))
-    day = F.col("local_date")
-    steps = F.inline(F.array(
-        F.struct(F.greatest("t_put", midnight(day)).alias("at"), F.lit(1).alias("step")),
-        F.struct(F.when(F.col("left") < midnight(F.date_add(day, 1)), F.col("left")).alias("at"), F.lit(-1).alias("step"))))
     place = ["to_pos_name", "local_date"]
-    changes = daily.select(*place, steps).where(F.col("at").isNotNull()).groupBy(*place, "at").agg(F.sum("step").alias("step"))
-    standing = F.sum("step").over(Window.partitionBy(*place).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    peaks = changes.withColumn("standing", standing).groupBy(*place).agg(F.max("standing").alias("peak"))
-    return peaks.join(daily.groupBy(*place).agg(F.count_distinct("ufv_gkey").alias("n_containers")), place)
+    moments = changes.groupBy(*place, "at").agg(F.sum("step").alias("step"), F.sum("seen").alias("seen"))
+    so_far = F.sum("step").over(Window.partitionBy(*place).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # What stood there the day before counts as a peak unless it changed at midnight.
+    unchanged = F.min(utc_to_local("at")) > F.col("local_date").cast("timestamp_ntz")
+    days = moments.withColumn("so_far", so_far).groupBy(*place).agg(
+        F.sum("step").alias("step"), F.sum("seen").alias("seen"), F.greatest(F.max("so_far"), F.when(unchanged, 0)).alias("top"))
+
+    by_day = Window.partitionBy("to_pos_name").orderBy("local_date")
+    standing = F.sum("step").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    days = days.withColumns({"standing": standing, "next_change": F.lead("local_date").over(by_day)})
+    before = F.col("standing") - F.col("step")
+    spans = days.select("to_pos_name", F.inline(F.array(
+        F.struct(F.col("local_date").alias("first"), F.col("local_date").alias("last"),
+                 (before + F.col("top")).alias("peak"), (before + F.col("seen")).alias("n_containers")),
+        F.struct(F.date_add("local_date", 1).alias("first"), F.date_sub("next_change", 1).alias("last"),
+                 F.col("standing").alias("peak"), F.col("standing").alias("n_containers")))))
+    return spans.where("peak > 0 AND first <= last").select(
+        "to_pos_name", F.explode(F.sequence("first", "last")).alias("local_date"), "peak", "n_containers")
 
 
 def peak_occupancy(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ MOVE_HISTORY_COLUMNS = [
     "che_fetch", "che_carry", "che_put", "dist_carry", "t_dispatch", "t_fetch", "t_put", "processed",
     "pow", "che_carry_login_name", "category", "freight_kind", "deleted_dt", "is_deleted",
 ]
+STAY_COLUMNS = ["mve_gkey", "ufv_gkey", "to_pos_name", "t_fetch", "t_put"]
 LINK_COLUMNS = ["sourcesystem", "mve_gkey", "move_kind", "ufv_gkey", "che_carry", "t_dispatch", "pow"]
 
 # Floors of the move rule: no put yet is 1900-01-01, unknown processed flag is 0.
@@ -138,20 +139,20 @@ def move_cycle_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def stays(curated: DataFrame) -> DataFrame:
     """Each put of a container with its next fetch and the whole seconds between; both NULL while it still stands there.
 
-    Puts and fetches of a container are one ordered sequence, so no pairs are formed.
+    Puts and fetches of a container are one ordered sequence, so no pairs are formed. Rows
+    that ties of a move repeat go last, where all rows of a container are already together.
     """
-    known = curated.where(F.col("ufv_gkey").isNotNull())
-    puts = known.where(F.col("t_put").isNotNull()).select("ufv_gkey", "mve_gkey", "to_pos_name", F.col("t_put").alias("at"), F.lit(False).alias("fetched"))
-    fetches = known.where(F.col("t_fetch").isNotNull()).select("ufv_gkey", F.col("t_fetch").alias("at"), F.lit(True).alias("fetched"))
-    marks = puts.unionByName(fetches, allowMissingColumns=True).distinct()
-    placed = next_strictly_later(marks, ["ufv_gkey"], "at", F.col("fetched"), "next_fetch").where(~F.col("fetched"))
+    marks = curated.where(F.col("ufv_gkey").isNotNull()).select("ufv_gkey", F.inline(F.array(
+        F.struct("mve_gkey", "to_pos_name", F.col("t_put").alias("at"), F.lit(False).alias("fetched")),
+        F.struct(F.lit(None).alias("mve_gkey"), F.lit(None).alias("to_pos_name"), F.col("t_fetch").alias("at"), F.lit(True).alias("fetched")))))
+    placed = next_strictly_later(marks.where(F.col("at").isNotNull()), ["ufv_gkey"], "at", F.col("fetched"), "next_fetch").where(~F.col("fetched"))
     return placed.select("ufv_gkey", "mve_gkey", "to_pos_name", F.col("at").alias("t_put"), "next_fetch",
-                         seconds_between("at", "next_fetch").alias("stay_seconds"))
+                         seconds_between("at", "next_fetch").alias("stay_seconds")).distinct()
 
 
 def container_stays(spark: SparkSession, root: str) -> DataFrame:
     """How long each container stood where it was put down."""
-    return stays(curated_moves(moves(spark, root)))
+    return stays(curated_moves(moves(spark, root), STAY_COLUMNS))
 
 
 # --- the same results in SQL, run by DuckDB over the raw tables in tests ---
