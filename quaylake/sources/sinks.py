@@ -169,29 +169,35 @@ def append_batch(df: DataFrame, log_dir: str, column: str, batch_id: str) -> lis
     Dynamic partition overwrite replaces only this batch's folders, so a
     replayed batch rewrites its own rows instead of adding them twice.
     Returns the non-NULL ``column`` values the batch touched (bounded by the
-    partitioning: buckets or calendar days).
+    partitioning: buckets or calendar days). ``df`` is read twice, so callers
+    persist the batch it comes from.
     """
-    rows = df.withColumn("batch", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = sorted(r[0] for r in rows.select(column).distinct().collect() if r[0] is not None)
-        (
-            rows.hint("rebalance", column)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column, "batch")
-            .parquet(log_dir)
-        )
-    finally:
-        rows.unpersist()
+    touched = sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+    (
+        df.withColumn("batch", F.lit(batch_id))
+        .hint("rebalance", column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column, "batch")
+        .parquet(log_dir)
+    )
     return touched
 
 
-def read_partitions(spark: SparkSession, log_dir: str, column: str, values: Sequence, schema: T.StructType) -> DataFrame:
-    """Rows (of ``schema``) of the given partitions only, listed by path; none for no partitions."""
+def read_partitions(
+    spark: SparkSession, log_dir: str, column: str, values: Sequence, schema: T.StructType, without_batch: str | None = None
+) -> DataFrame:
+    """Rows (of ``schema``) of the given partitions only, listed by path; none for no partitions.
+
+    The files of ``without_batch`` are left out, for callers that still hold its rows.
+    """
     if not values:
         return spark.createDataFrame([], schema)
     paths = [f"{log_dir.rstrip('/')}/{column}={_path_value(v)}" for v in values]
-    return spark.read.schema(schema).option("basePath", log_dir).parquet(*paths).select(*schema.fieldNames())
+    rows = spark.read.schema(schema).option("basePath", log_dir).parquet(*paths)
+    if without_batch is not None:
+        rows = rows.where(F.col("batch") != without_batch)
+    return rows.select(*schema.fieldNames())
 
 
 def _path_value(value) -> str:

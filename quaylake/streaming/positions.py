@@ -3,8 +3,9 @@
 Curated positions are a filter and a distinct per reading, so each New York
 local date can be recomputed on its own. Each micro-batch appends its landing
 rows to a log partitioned by local date, then recomputes and releases only
-the dates it touched, reading only those date partitions of the log. A reading
-that arrives weeks late lands in its own date, which is rewritten.
+the dates it touched, from its own rows and those that earlier batches left in
+these date partitions of the log. A reading that arrives weeks late lands in its
+own date, which is rewritten.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,16 +48,21 @@ def keep_positions_current(
     local_date = F.to_date(utc_to_local(parse_time_text("rovertimestamp")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(DATE, local_date)
-        touched = sinks.append_batch(rows, log_dir, DATE, f"{stream_tag(spark, checkpoint)}-{batch_id:08d}")
-        # Rows without a parsable reading time, or local dates wholly before
-        # the publication cut-off, never publish; their dates are not rewritten.
-        touched = [day for day in touched if day >= FIRST_LOCAL_DATE]
-        log = sinks.read_partitions(spark, log_dir, DATE, touched, schema)
-        release = Release(spark, f"{work_dir}/tables")
-        if touched or POSITION not in release.tables:
-            release.put(POSITION, curated_positions(log, columns), DATE, touched)
-            release.commit()
+        tag = f"{stream_tag(spark, checkpoint)}-{batch_id:08d}"
+        rows = batch.withColumn(DATE, local_date).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = sinks.append_batch(rows, log_dir, DATE, tag)
+            # Rows without a parsable reading time, or local dates wholly before
+            # the publication cut-off, never publish; their dates are not rewritten.
+            touched = [day for day in touched if day >= FIRST_LOCAL_DATE]
+            release = Release(spark, f"{work_dir}/tables")
+            if touched or POSITION not in release.tables:
+                earlier = sinks.read_partitions(spark, log_dir, DATE, touched, schema, without_batch=tag)
+                log = earlier.union(rows.select(*schema.fieldNames()))
+                release.put(POSITION, curated_positions(log, columns), DATE, touched)
+                release.commit()
+        finally:
+            rows.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)

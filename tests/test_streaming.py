@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quaylake.plans import units
 from quaylake.plans.telemetry import POSITION_COLUMNS, curated_positions
+from quaylake.sources import sinks
 from quaylake.sources.landing import LANDING_COLUMNS
 from quaylake.streaming.curate import StreamedTable, keep_tables_current, read_curated
 from quaylake.streaming.ingest import ingest_changes
@@ -150,3 +151,28 @@ def test_positions_rewrite_touched_dates_only(spark, scratch):
     assert got == want
     assert {r.localx for r in read_positions(spark, work).where("sourcesystemdate = DATE'2018-06-01'").collect()} == {1, 5}
     assert [c for c in read_positions(spark, work).columns] == POSITION_COLUMNS
+
+
+def test_a_batch_of_positions_reads_only_what_earlier_batches_logged(spark, scratch, monkeypatch):
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    schema = spark.createDataFrame([], LANDING_SCHEMA).schema
+    read, logged = sinks.read_partitions, []
+
+    def counted(*args, **how):
+        rows = read(*args, **how)
+        logged.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(sinks, "read_partitions", counted)
+    _write_files(spark, landing, LANDING_FILES, LANDING_SCHEMA)
+    keep_positions_current(spark, landing, schema, work, max_files_per_trigger=1)
+    # The second and third file have readings of June 1, of which two and then three rows are known.
+    assert logged == [0, 2, 3]
+    # The last batch is taken in again, as if the job had died before noting it.
+    for name in ("2", ".2.crc"):
+        if os.path.exists(f"{work}/checkpoint/commits/{name}"):
+            os.remove(f"{work}/checkpoint/commits/{name}")
+    keep_positions_current(spark, landing, schema, work, max_files_per_trigger=1)
+    assert logged == [0, 2, 3, 3]
+    everything = spark.createDataFrame([r for f in LANDING_FILES for r in f], LANDING_SCHEMA)
+    assert sorted(map(str, read_positions(spark, work).collect())) == sorted(map(str, curated_positions(everything).collect()))
